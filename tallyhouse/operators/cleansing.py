@@ -66,3 +66,11 @@ def prep_traffic(traffic: DataFrame) -> DataFrame:
         "frame_id",
         "quantity",
     )
+
+
+def bill_heads(receipts: DataFrame) -> DataFrame:
+    """Receipt headers from cleansed receipt lines: distinct (billnum, plant, calday).
+
+    A receipt whose lines disagree on store or day keeps one header per combination.
+    """
+    return receipts.select("billnum", F.col("store").alias("plant"), F.col("day").alias("calday")).distinct()
