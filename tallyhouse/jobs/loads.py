@@ -108,3 +108,29 @@ def default_partition_write(spark: SparkSession, source_dir: str, first: int = 2
     full_load(wh, "coupons", cleansing.prep_coupons(Feeds(spark, source_dir).coupons),
               partitioning=by_month_within("coupon_date", first, last))
     return _partition_counts(wh, "coupons", "part_month")
+
+
+# --- DuckDB reference queries -------------------------------------------------
+# A first load on an empty warehouse holds every source row whose cursor value is after
+# the initial mark (NULL cursor values never load).
+
+def _prep_sql(name: str) -> str:
+    from tallyhouse.jobs import cleansing as c
+
+    return getattr(c, name)
+
+
+LOAD_SALES_FACT_SQL = "SELECT * FROM pos_sales WHERE date > DATE '1900-01-01'"
+LOAD_PLANS_FACT_SQL = "SELECT * FROM plans WHERE date > DATE '1900-01-01'"
+LOAD_BILL_ITEMS_FACT_SQL = "SELECT * FROM bill_items WHERE calday > DATE '1900-01-01'"
+LOAD_RECEIPTS_FACT_SQL = f"SELECT * FROM ({_prep_sql('PREP_RECEIPTS_SQL')}) WHERE day > DATE '1900-01-01'"
+LOAD_COUPONS_FACT_SQL = f"SELECT * FROM ({_prep_sql('PREP_COUPONS_SQL')}) WHERE coupon_date > DATE '1900-01-01'"
+LOAD_TRAFFIC_FACT_SQL = f"SELECT * FROM ({_prep_sql('PREP_TRAFFIC_SQL')}) WHERE date > DATE '1900-01-01'"
+LOAD_BILL_HEADS_FACT_SQL = f"""
+SELECT DISTINCT billnum, store AS plant, day AS calday FROM ({_prep_sql('PREP_RECEIPTS_SQL')})
+WHERE day > DATE '1900-01-01'"""
+MONTHLY_PARTITIONED_WRITE_SQL = "SELECT month, CAST(COUNT(*) AS BIGINT) AS rows FROM receipt_lines GROUP BY ALL"
+DEFAULT_PARTITION_WRITE_SQL = """
+SELECT CAST(CASE WHEN coupon_date // 100 BETWEEN 202101 AND 202102 THEN coupon_date // 100 ELSE 0 END AS INTEGER)
+       AS part_month, CAST(COUNT(*) AS BIGINT) AS rows
+FROM coupons GROUP BY ALL"""

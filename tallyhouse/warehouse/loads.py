@@ -183,13 +183,17 @@ def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
 
 
 def incremental_load(wh: Warehouse, table: str, source: DataFrame, keys: list[str], cursor_col: str,
-                     partitioning: Partitioning | None = None, required: list[str] | None = None) -> LoadResult:
+                     partitioning: Partitioning | None = None, required: list[str] | None = None,
+                     after_data=None) -> LoadResult:
     """Upsert of the rows after the stored cursor, then the cursor and row count are stored.
 
     The load-state row (high-water mark, cumulative inserted rows, status) is written
     only after the data switch, so the state never runs ahead of the data.
+    ``after_data`` is called between the two (for progress reporting).
     """
     result = upsert(wh, table, source, keys, partitioning, cursor_col, required=required)
+    if after_data is not None:
+        after_data()
     if result.status == "loaded" and cursor_col in source.columns:
         prev = wh.cursor(table)
         loaded = (prev["rows_loaded"] if prev is not None else 0) + result.inserted
@@ -207,3 +211,40 @@ def require_rows(wh: Warehouse, table: str, minimum: int = 1) -> int:
     if rows < minimum:
         raise LoadError(f"{table}: {rows} rows, fewer than the required {minimum}")
     return rows
+
+
+def replace_partitions(wh: Warehouse, table: str, source: DataFrame, parts: list,
+                       partitioning: Partitioning, minimum_rows: int = 0) -> dict:
+    """Replaces the listed partitions with the source's rows (a part may become empty).
+
+    Returns rows per replaced partition. With ``minimum_rows`` every listed partition
+    must reach it, or the table is left as it was.
+    """
+    prev = wh.state(table)
+    entries = wh.write_folder(table, source, partitioning)
+    wanted = {None if p is None else str(p) for p in parts}
+    stray = {e.part for e in entries} - wanted
+    if stray:
+        raise LoadError(f"{table}: rows for partitions {sorted(map(str, stray))} outside {sorted(wanted)}")
+    counts = {p: sum(e.rows for e in entries if e.part == p) for p in wanted}
+    short = {p: n for p, n in counts.items() if n < minimum_rows}
+    if short:
+        raise LoadError(f"{table}: partitions below {minimum_rows} rows: {short}")
+    kept = [e for e in prev.entries if e.part not in wanted] if prev is not None else []
+    schema = prev.schema if prev is not None else source.schema
+    wh.commit(table, schema, kept + entries, True, prev)
+    return counts
+
+
+def backfill(wh: Warehouse, table: str, source: DataFrame, keys: list[str], cursor_col: str,
+             partitioning: Partitioning | None = None) -> LoadResult:
+    """Upserts the whole source without a cursor (recovering rows a cursor load skipped),
+    then stores the source's largest cursor value as the new mark."""
+    obs = Observation()
+    counted = source.observe(obs, F.max(cursor_col).cast("string").alias("cursor"))
+    result = upsert(wh, table, counted, keys, partitioning)
+    if result.status == "loaded":
+        prev = wh.cursor(table)
+        loaded = (prev["rows_loaded"] if prev is not None else 0) + result.inserted
+        wh.save_cursor(table, obs.get["cursor"], loaded)
+    return result
