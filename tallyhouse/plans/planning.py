@@ -156,9 +156,9 @@ def plan_fact_monthly(mart: DataFrame, region_names: DataFrame, channels: DataFr
     """Monthly totals per region, direction and channel with labels and price.
 
     Grouping includes the price, so a best seller with several prices in a region
-    gives one row per price, and k equal price rows multiply the totals by k (the
-    warehouse's published view behaves so). ``by_channel`` matches the price on the
-    channel as well. The percentage is NULL when the plan total is 0.
+    gives one row per price, and k equal price rows multiply the totals by k.
+    ``by_channel`` matches the price on the channel as well. The percentage is NULL
+    when the plan total is 0.
     """
     out = _labelled(mart, region_names, channels, products, None)
     out = _with_best_seller_labels(out, products, None)

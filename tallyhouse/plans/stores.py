@@ -62,14 +62,17 @@ def receipts_daily(lines: DataFrame, first: int | None = None, last: int | None
     return lines.groupBy(*keys).agg(*aggs)
 
 
-def approx_receipts_daily(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """As :func:`receipts_daily`, with the distinct receipts estimated by HyperLogLog++.
-
-    Exact items and revenue; the estimate is rounded and never below 1. One sketch
-    per group is merged map-side, so no receipt number is shuffled.
+def approx_receipts_daily(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """As :func:`receipts_daily`, with the distinct receipts estimated by an HLL sketch.
+
+    Exact items and revenue. The DataSketches HLL sketch keeps an exact list of hashed
+    receipt numbers while a group is small, so small store-days are counted exactly;
+    large ones are estimated (relative error about 0.8% at ``lg_config_k`` 14). One
+    sketch per group is merged map-side, so receipt numbers are never shuffled; the
+    estimate is rounded and never below 1.
     """
     return (lines.groupBy(yyyymmdd_to_date("day").alias("date"), F.col("store").alias("store_code"))
-            .agg(F.greatest(F.approx_count_distinct("billnum", relative_sd), F.lit(1))
+            .agg(F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("billnum", lg_config_k)), F.lit(1))
                  .cast("bigint").alias("checks_count"),
                  F.sum("qty").cast("bigint").alias("items_sold"),
                  F.sum("netval_with_vat").cast("decimal(17,2)").alias("revenue")))

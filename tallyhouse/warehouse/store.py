@@ -23,7 +23,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,12 +84,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Latest committed state per table and latest load-state row per table, read
+        # from the logs once and kept current by this writer's own commits.
+        self._states: dict[str, TableState] | None = None
+        self._cursors: dict | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """An empty warehouse in a new folder under the session's shared root."""
         wh = cls(spark, fresh_location(spark, label))
         wh.create()
+        wh._states, wh._cursors = {}, {}
         return wh
 
     def create(self) -> "Warehouse":
@@ -108,19 +113,26 @@ class Warehouse:
                 return None
             raise
 
-    def state(self, table: str) -> TableState | None:
-        """The committed state of a table, or None when it was never created."""
+    def _load_states(self) -> dict[str, TableState]:
         log = self._read_log("_registry", REGISTRY_SCHEMA)
         if log is None:
-            return None
-        mine = log.where(F.col("table_name") == table)
-        top = mine.agg(F.max("version")).first()[0]
-        if top is None:
-            return None
-        rows = mine.where(F.col("version") == top).collect()
-        schema = T.StructType.fromJson(json.loads(rows[0]["schema_json"]))
-        entries = tuple(Entry(r["part"], r["location"], r["rows"]) for r in rows if r["location"])
-        return TableState(top, bool(rows[0]["partitioned"]), schema, entries)
+            return {}
+        latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
+        by_table: dict[str, list] = {}
+        for r in log.join(latest, ["table_name", "version"]).collect():
+            by_table.setdefault(r["table_name"], []).append(r)
+        states = {}
+        for table, rows in by_table.items():
+            schema = T.StructType.fromJson(json.loads(rows[0]["schema_json"]))
+            entries = tuple(Entry(r["part"], r["location"], r["rows"]) for r in rows if r["location"])
+            states[table] = TableState(rows[0]["version"], bool(rows[0]["partitioned"]), schema, entries)
+        return states
+
+    def state(self, table: str) -> TableState | None:
+        """The committed state of a table, or None when it was never created."""
+        if self._states is None:
+            self._states = self._load_states()
+        return self._states.get(table)
 
     def exists(self, table: str) -> bool:
         return self.state(table) is not None
@@ -136,7 +148,10 @@ class Warehouse:
             rows = [(table, version, partitioned, None, None, 0, schema_json, now)]
         (self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_registry"))
-        return TableState(version, partitioned, schema, tuple(entries))
+        st = TableState(version, partitioned, schema, tuple(entries))
+        if self._states is not None:
+            self._states[table] = st
+        return st
 
     # -- data -------------------------------------------------------------------
 
@@ -199,28 +214,30 @@ class Warehouse:
 
     def cursor(self, table: str):
         """The latest load-state row of a table (a Row), or None."""
+        if self._cursors is None:
+            self._cursors = {r["table_name"]: r for r in self._latest_cursors().collect()}
+        return self._cursors.get(table)
+
+    def _latest_cursors(self) -> DataFrame:
         log = self._read_log("_load_cursors", CURSOR_LOG_SCHEMA)
         if log is None:
-            return None
-        rows = (log.where(F.col("table_name") == table)
-                .orderBy(F.col("version").desc()).limit(1).collect())
-        return rows[0] if rows else None
+            return self.spark.createDataFrame([], CURSOR_LOG_SCHEMA)
+        latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
+        return log.join(latest, ["table_name", "version"])
 
     def save_cursor(self, table: str, value: str | None, rows_loaded: int, status: str = "SUCCESS") -> None:
         prev = self.cursor(table)
         version = (prev["version"] if prev else 0) + 1
         now = _now()
-        row = [(table, now, value, rows_loaded, status, now, version)]
-        (self.spark.createDataFrame(row, CURSOR_LOG_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_load_cursors"))
+        values = (table, now, value, rows_loaded, status, now, version)
+        df = self.spark.createDataFrame([values], CURSOR_LOG_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_load_cursors")
+        if self._cursors is not None:
+            self._cursors[table] = Row(**dict(zip(CURSOR_LOG_SCHEMA.fieldNames(), values)))
 
     def cursors(self) -> DataFrame:
         """Current load state: one row per table with its latest values."""
-        log = self._read_log("_load_cursors", CURSOR_LOG_SCHEMA)
-        if log is None:
-            return self.spark.createDataFrame([], LOAD_CURSORS)
-        latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
-        return log.join(latest, ["table_name", "version"]).select(*LOAD_CURSORS.fieldNames())
+        return self._latest_cursors().select(*LOAD_CURSORS.fieldNames())
 
 
 def by_month(column: str) -> Partitioning:
