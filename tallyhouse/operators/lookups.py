@@ -14,12 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dictionary(dim: DataFrame, keys: list[str], attrs: list[str]) -> DataFrame:
-    """One row per non-NULL key with the smallest non-NULL value of each attribute."""
+def dictionary(dim: DataFrame, keys: list[str], attrs: list[str], fixed_size: bool = False) -> DataFrame:
+    """One row per non-NULL key with the smallest non-NULL value of each attribute.
+
+    A fixed-size dictionary is reduced in a single task, which needs no shuffle; a
+    growing one is aggregated in parallel.
+    """
     cond = None
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return dim.where(cond).groupBy(*keys).agg(*[F.min(a).alias(a) for a in attrs])
+    rows = dim.where(cond)
+    if fixed_size:
+        rows = rows.coalesce(1)
+    return rows.groupBy(*keys).agg(*[F.min(a).alias(a) for a in attrs])
 
 
 def lookup(
@@ -29,14 +36,17 @@ def lookup(
     attrs: dict[str, str],
     default: object = None,
     fixed_size: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """Adds ``attrs`` (dictionary column -> output name) to ``df`` by key equality.
 
     ``on`` maps columns of ``df`` to key columns of ``dim``. A miss, a NULL key or a
-    NULL attribute gives ``default``. Row count and order of ``df`` are kept.
+    NULL attribute gives ``default``. The row count of ``df`` is kept. ``unique``
+    states that ``dim`` has one row per key (a checked dimension or a feed that
+    guarantees it), which saves reducing it first.
     """
     dim_keys = list(on.values())
-    d = dictionary(dim, dim_keys, list(attrs))
+    d = dim.select(*dim_keys, *attrs) if unique else dictionary(dim, dim_keys, list(attrs), fixed_size)
     renamed = d.select(
         *[F.col(k).alias(f"__key{i}") for i, k in enumerate(dim_keys)],
         *[F.col(a).alias(out) for a, out in attrs.items()],

@@ -30,8 +30,11 @@ MART_COLUMNS = ["date", "region_code", "matdirec", "distr_chan", "plan_quantity"
 
 
 def sales_with_direction(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every sales line with ``matdirec`` of its product; NULL for an unknown product."""
-    return lookup(sales, products, {"material": "material"}, {"matdirec": "matdirec"})
+    """Every sales line with ``matdirec`` of its product; NULL for an unknown product.
+
+    The product dictionary has one row per code (its load rejects duplicates).
+    """
+    return lookup(sales, products, {"material": "material"}, {"matdirec": "matdirec"}, unique=True)
 
 
 def _sales_by_material(sales: DataFrame, months: list[str] | None) -> DataFrame:
@@ -110,10 +113,11 @@ def plan_fact(sales: DataFrame, plans: DataFrame, products: DataFrame, months: l
 
 def _labelled(mart: DataFrame, region_names: DataFrame, channels: DataFrame, products: DataFrame,
               default: str | None) -> DataFrame:
+    # Region and channel dictionaries have one row per code and a fixed size.
     out = lookup(mart, region_names, {"region_code": "region"}, {"txt": "region_name"},
-                 default=default, fixed_size=True)
+                 default=default, fixed_size=True, unique=True)
     out = lookup(out, channels, {"distr_chan": "distr_chan"}, {"txtsh": "channel_name"},
-                 default=default, fixed_size=True)
+                 default=default, fixed_size=True, unique=True)
     return out
 
 
@@ -137,7 +141,7 @@ def _with_best_seller_labels(mart: DataFrame, products: DataFrame, default: str
                              brand: bool = True) -> DataFrame:
     attrs = {"brand": "top_material_brand", "txt": "top_material_name"} if brand else \
         {"txt": "top_material_name"}
-    return lookup(mart, products, {"top_material_code": "material"}, attrs, default=default)
+    return lookup(mart, products, {"top_material_code": "material"}, attrs, default=default, unique=True)
 
 
 def plan_fact_daily(mart: DataFrame, region_names: DataFrame, channels: DataFrame,

@@ -93,7 +93,7 @@ class Warehouse:
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
         """An empty warehouse in a new folder under the session's shared root."""
         wh = cls(spark, fresh_location(spark, label))
-        wh.create()
+        # A new folder holds nothing: its logs come into being with the first commit.
         wh._states, wh._cursors = {}, {}
         return wh
 
