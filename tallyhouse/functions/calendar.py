@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def yyyymmdd_to_date(c: Column | str) -> Column:
@@ -17,6 +18,13 @@ def yyyymmdd_to_date(c: Column | str) -> Column:
     return F.to_date(F.col(c).cast("string") if isinstance(c, str) else c.cast("string"), "yyyyMMdd")
 
 
+def day_as_date(df: DataFrame, column: str) -> Column:
+    """A day column as a date, whether it is stored as a date or as a ``YYYYMMDD`` number."""
+    if isinstance(df.schema[column].dataType, T.DateType):
+        return df[column]
+    return yyyymmdd_to_date(df[column])
+
+
 def dotted_to_date(c: Column | str) -> Column:
     """Text ``D.M.YYYY`` with one- or two-digit day and month to a date."""
     return F.to_date(F.col(c) if isinstance(c, str) else c, "d.M.yyyy")

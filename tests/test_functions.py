@@ -59,3 +59,10 @@ def test_month_helpers(spark):
     df = spark.createDataFrame([(d,) for d in days], "d date")
     assert [r[0] for r in df.where(in_months("d", ["2021-01", "2021-03"])).collect()] == [
         dt.date(2021, 1, 31), dt.date(2021, 3, 1)]
+
+
+def test_day_as_date_accepts_dates_and_numbers(spark):
+    from tallyhouse.functions import day_as_date
+
+    df = spark.createDataFrame([(20210105, dt.date(2021, 1, 5))], "n int, d date")
+    assert tuple(df.select(day_as_date(df, "n"), day_as_date(df, "d")).first()) == (dt.date(2021, 1, 5),) * 2
