@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job of this package; callers may override them.
 RECOMMENDED_CONF = {
@@ -45,3 +45,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the shared folder and cuts its lineage.
+
+    Used for small intermediate results that several later steps read (a later step
+    then reads the stored rows instead of recomputing them). The Spark context's
+    checkpoint folder is taken from the session's shared folder when it has none.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -113,8 +113,10 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
         step(f"fact:{fact}")
 
     # 7. Monthly marts, gated on their minimum size.
-    counts = store_plan_fact(wh, wh.read("sales"), wh.read("plan"), wh.read("product"), sources.months,
-                             min_mart_rows)
+    # Only the folders of the mart months are read from the month-partitioned facts.
+    keys = month_keys(sources.months)
+    counts = store_plan_fact(wh, wh.read("sales", parts=keys), wh.read("plan", parts=keys), wh.read("product"),
+                             sources.months, min_mart_rows)
     for key in month_keys(sources.months):
         written[f"plan_fact_{key}"] = counts[str(key)]
     step("marts")

@@ -15,9 +15,12 @@ Store names come from a fixed-size dictionary and are broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.config import checkpointed
 from tallyhouse.functions import (
     cents,
     dotted_to_date,
@@ -92,9 +95,11 @@ def coupon_discounts(coupons: DataFrame, promos: DataFrame, keys: list,
     ``with_items`` unmatched coupons are kept (adding 0) and counted in
     ``promo_items_count``; otherwise only groups with a known discount remain.
     """
-    c = coupons.select("store_code", "promo_id", yyyymmdd_to_date("coupon_date").alias("date"))
     if date_from is not None:
-        c = c.where((F.col("date") >= F.lit(date_from)) & (F.col("date") < F.lit(date_to)))
+        # Stated on the stored YYYYMMDD number so that the scan skips other days.
+        last = date_to - dt.timedelta(days=1)
+        coupons = coupons.where(F.col("coupon_date").between(_yyyymmdd(date_from), _yyyymmdd(last)))
+    c = coupons.select("store_code", "promo_id", yyyymmdd_to_date("coupon_date").alias("date"))
     counted = c.groupBy(*keys, "promo_id").agg(F.count(F.lit(1)).alias("__n"))
     valued = counted.join(promo_values(promos), "promo_id", "left" if with_items else "inner")
     if not with_items:
@@ -106,6 +111,10 @@ def coupon_discounts(coupons: DataFrame, promos: DataFrame, keys: list,
     return valued.groupBy(*group_cols).agg(*aggs)
 
 
+def _yyyymmdd(day: dt.date) -> int:
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 def daily_discounts(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     """Total coupon discount per (date, store_code); coupons without a value drop out."""
     d = coupon_discounts(coupons, promos, ["date", "store_code"])
@@ -140,9 +149,15 @@ def finance_daily(lines: DataFrame, coupons: DataFrame, promos: DataFrame, traff
     Receipts drive the rows; discounts and visitors of the same store and day are
     added (0 when none), and revenue after discounts may be negative.
     """
-    receipts = receipts_daily(lines, first, last)
-    disc = coupon_discounts(coupons, promos, ["date", "store_code"])
-    visits = daily_traffic(traffic)
+    # The per-day receipts are small; computing them once gives the exact span of days
+    # to read coupons and visitors for, so neither is scanned over its whole history.
+    receipts = checkpointed(receipts_daily(lines, first, last))
+    lo, hi = receipts.agg(F.min("date"), F.max("date")).first()
+    if lo is None:
+        lo = hi = dt.date(1970, 1, 1)
+    end = hi + dt.timedelta(days=1)
+    disc = coupon_discounts(coupons, promos, ["date", "store_code"], lo, end)
+    visits = daily_traffic(traffic, lo, end)
     out = (receipts.join(disc, ["date", "store_code"], "left")
            .join(visits, ["store_code", "date"], "left"))
     out = with_store_names(out, shops)
