@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import cleansing as prep_sql
 from tallyhouse.operators import cleansing
 from tallyhouse.tables import Feeds
 from tallyhouse.warehouse.catalog import FACTS
-from tallyhouse.warehouse.loads import incremental_load, require_rows
+from tallyhouse.warehouse.loads import full_load, incremental_load, require_rows
 from tallyhouse.warehouse.store import PART_COLUMN, Warehouse, by_month_within, by_value
 
 
@@ -92,8 +93,6 @@ def _partition_counts(wh: Warehouse, table: str, name: str) -> DataFrame:
 def monthly_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleansed receipt lines written one folder per stored month; rows per partition read back."""
     wh = Warehouse.fresh(spark, "receipts-by-month")
-    from tallyhouse.warehouse.loads import full_load
-
     full_load(wh, "receipts", cleansing.prep_receipts(Feeds(spark, source_dir).receipt_lines),
               partitioning=by_value("month"))
     return _partition_counts(wh, "receipts", "month")
@@ -103,8 +102,6 @@ def default_partition_write(spark: SparkSession, source_dir: str, first: int = 2
                             last: int = 202102) -> DataFrame:
     """Coupons stored by month within the bounds, every other row in partition 0."""
     wh = Warehouse.fresh(spark, "coupons-by-month")
-    from tallyhouse.warehouse.loads import full_load
-
     full_load(wh, "coupons", cleansing.prep_coupons(Feeds(spark, source_dir).coupons),
               partitioning=by_month_within("coupon_date", first, last))
     return _partition_counts(wh, "coupons", "part_month")
@@ -114,20 +111,14 @@ def default_partition_write(spark: SparkSession, source_dir: str, first: int = 2
 # A first load on an empty warehouse holds every source row whose cursor value is after
 # the initial mark (NULL cursor values never load).
 
-def _prep_sql(name: str) -> str:
-    from tallyhouse.jobs import cleansing as c
-
-    return getattr(c, name)
-
-
 LOAD_SALES_FACT_SQL = "SELECT * FROM pos_sales WHERE date > DATE '1900-01-01'"
 LOAD_PLANS_FACT_SQL = "SELECT * FROM plans WHERE date > DATE '1900-01-01'"
 LOAD_BILL_ITEMS_FACT_SQL = "SELECT * FROM bill_items WHERE calday > DATE '1900-01-01'"
-LOAD_RECEIPTS_FACT_SQL = f"SELECT * FROM ({_prep_sql('PREP_RECEIPTS_SQL')}) WHERE day > DATE '1900-01-01'"
-LOAD_COUPONS_FACT_SQL = f"SELECT * FROM ({_prep_sql('PREP_COUPONS_SQL')}) WHERE coupon_date > DATE '1900-01-01'"
-LOAD_TRAFFIC_FACT_SQL = f"SELECT * FROM ({_prep_sql('PREP_TRAFFIC_SQL')}) WHERE date > DATE '1900-01-01'"
+LOAD_RECEIPTS_FACT_SQL = f"SELECT * FROM ({prep_sql.PREP_RECEIPTS_SQL}) WHERE day > DATE '1900-01-01'"
+LOAD_COUPONS_FACT_SQL = f"SELECT * FROM ({prep_sql.PREP_COUPONS_SQL}) WHERE coupon_date > DATE '1900-01-01'"
+LOAD_TRAFFIC_FACT_SQL = f"SELECT * FROM ({prep_sql.PREP_TRAFFIC_SQL}) WHERE date > DATE '1900-01-01'"
 LOAD_BILL_HEADS_FACT_SQL = f"""
-SELECT DISTINCT billnum, store AS plant, day AS calday FROM ({_prep_sql('PREP_RECEIPTS_SQL')})
+SELECT DISTINCT billnum, store AS plant, day AS calday FROM ({prep_sql.PREP_RECEIPTS_SQL})
 WHERE day > DATE '1900-01-01'"""
 MONTHLY_PARTITIONED_WRITE_SQL = "SELECT month, CAST(COUNT(*) AS BIGINT) AS rows FROM receipt_lines GROUP BY ALL"
 DEFAULT_PARTITION_WRITE_SQL = """

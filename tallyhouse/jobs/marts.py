@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import month_keys
+from tallyhouse.jobs.cleansing import PREP_RECEIPTS_SQL
 from tallyhouse.jobs.loads import fact_sources, load_fact
-from tallyhouse.jobs.planning import REPORT_MONTHS, SALES_MONTHS
+from tallyhouse.jobs.planning import PLAN_FACT_SQL, REPORT_MONTHS, SALES_MONTHS
 from tallyhouse.jobs.stores import FIRST_MONTH, LAST_MONTH
 from tallyhouse.operators import cleansing
 from tallyhouse.plans import planning, stores
@@ -17,6 +20,8 @@ from tallyhouse.warehouse.loads import LoadError, full_load, replace_partitions
 from tallyhouse.warehouse.serving import publish
 from tallyhouse.warehouse.store import Warehouse, by_month
 
+log = logging.getLogger(__name__)
+
 # Smallest number of rows a monthly mart may hold.
 MIN_MART_ROWS = 100
 
@@ -30,7 +35,9 @@ def store_plan_fact(wh: Warehouse, sales: DataFrame, plans: DataFrame, products:
     Returns rows per month key.
     """
     rows = planning.plan_fact(sales, plans, products, months)
-    return replace_partitions(wh, table, rows, month_keys(months), by_month("date"), min_rows)
+    counts = replace_partitions(wh, table, rows, month_keys(months), by_month("date"), min_rows)
+    log.info("%s: rows per month %s", table, counts)
+    return counts
 
 
 def plan_fact(spark: SparkSession, source_dir: str, min_rows: int = MIN_MART_ROWS) -> DataFrame:
@@ -149,8 +156,6 @@ def publish_serving_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- DuckDB reference queries -------------------------------------------------
 
 def _serving_receipts_sql() -> str:
-    from tallyhouse.jobs.cleansing import PREP_RECEIPTS_SQL
-
     return f"""
 SELECT COALESCE(receipt_item, '') AS receipt_item, COALESCE(billnum, 0) AS billnum, COALESCE(billitem, 0) AS billitem,
        COALESCE(material, 0) AS material, COALESCE(store, '') AS store, COALESCE(day, DATE '1970-01-01') AS day,
@@ -160,8 +165,6 @@ FROM ({PREP_RECEIPTS_SQL}) WHERE day > DATE '1900-01-01'"""
 
 
 def _copies_sql() -> str:
-    from tallyhouse.jobs.planning import PLAN_FACT_SQL
-
     return f"""
 SELECT 'receipts' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows FROM receipt_lines WHERE day IS NOT NULL
 UNION ALL SELECT 'traffic', COUNT(*) FROM traffic_frames

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schemas import FEEDS
-from tallyhouse.sources.staging import stage_best_effort
+from tallyhouse.sources.staging import StageResult, stage_best_effort
 from tallyhouse.tables import Feeds
 from tallyhouse.warehouse.loads import incremental_load, require_rows
 from tallyhouse.warehouse.store import Warehouse
@@ -56,5 +56,5 @@ def stage_csv_feeds_into(wh: Warehouse, paths: dict[str, str]) -> list:
     for feed, path in paths.items():
         r = stage_best_effort(wh, f"stg_{feed}", path=path, schema=FEEDS[feed])
         require_rows(wh, f"stg_{feed}")
-        results.append(type(r)(feed, r.status, r.rows, r.malformed, r.accepted, r.error))
+        results.append(StageResult(feed, r.status, r.rows, r.malformed, r.accepted, r.error))
     return results

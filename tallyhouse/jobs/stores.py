@@ -195,3 +195,27 @@ FROM x LEFT JOIN {_SHOP_NAMES} s ON s.store_code = x.store_code"""
 
 SHOP_METRICS_SQL = _metrics_sql(False)
 SHOP_METRICS_MONTHLY_SQL = _metrics_sql(True)
+
+
+def bill_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt by receipt comparison of the two till systems: lines, net amounts and a status."""
+    f = Feeds(spark, source_dir)
+    return stores.bill_reconciliation(f.receipt_lines, f.bill_items)
+
+
+def approx_receipts_per_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct receipts per store and month, rolled up from daily sketches."""
+    lines = Feeds(spark, source_dir).receipt_lines
+    return stores.receipts_by_month_from_sketches(stores.receipt_sketches_daily(lines))
+
+
+BILL_RECONCILIATION_SQL = f"""
+WITH a AS (SELECT billnum, COUNT(*) AS n, CAST(SUM({dec_sql('netval', 17, 2)}) AS DECIMAL(17,2)) AS v
+           FROM receipt_lines GROUP BY billnum),
+b AS (SELECT billnum, COUNT(*) AS n, CAST(SUM(netval) AS DECIMAL(17,2)) AS v FROM bill_items GROUP BY billnum)
+SELECT COALESCE(a.billnum, b.billnum) AS billnum, CAST(COALESCE(a.n, 0) AS BIGINT) AS receipt_lines,
+       CAST(COALESCE(b.n, 0) AS BIGINT) AS bill_lines, a.v AS receipt_netval, b.v AS bill_netval,
+       CASE WHEN b.n IS NULL THEN 'only_receipts' WHEN a.n IS NULL THEN 'only_bills'
+            WHEN a.n <> b.n THEN 'lines_differ' WHEN a.v IS DISTINCT FROM b.v THEN 'amount_differs'
+            ELSE 'matched' END AS status
+FROM a FULL JOIN b ON a.billnum = b.billnum"""

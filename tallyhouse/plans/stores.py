@@ -252,3 +252,45 @@ def shop_metrics_monthly(lines: DataFrame, coupons: DataFrame, promos: DataFrame
     """
     return _metrics(lines.where(F.col("month").isNotNull()), coupons, promos, traffic, shops,
                     per_month=True)
+
+
+def bill_reconciliation(lines: DataFrame, bill_items: DataFrame) -> DataFrame:
+    """Compares the two till systems receipt by receipt.
+
+    Per receipt number found in either system: lines and net amount in each, and a
+    status — 'only_receipts', 'only_bills', 'lines_differ', 'amount_differs' or
+    'matched'. Both sides are summed per receipt first; being hashed on the receipt
+    number they meet in a co-partitioned full outer join.
+    """
+    a = lines.groupBy("billnum").agg(F.count(F.lit(1)).alias("receipt_lines"),
+                                     F.sum(text_to_decimal("netval", 17, 2)).cast("decimal(17,2)")
+                                     .alias("receipt_netval"))
+    b = bill_items.groupBy("billnum").agg(F.count(F.lit(1)).alias("bill_lines"),
+                                          F.sum("netval").cast("decimal(17,2)").alias("bill_netval"))
+    j = a.join(b, "billnum", "full")
+    status = (F.when(F.col("bill_lines").isNull(), "only_receipts")
+              .when(F.col("receipt_lines").isNull(), "only_bills")
+              .when(F.col("receipt_lines") != F.col("bill_lines"), "lines_differ")
+              .when(~F.col("receipt_netval").eqNullSafe(F.col("bill_netval")), "amount_differs")
+              .otherwise("matched"))
+    return j.select("billnum",
+                    zero_fill("receipt_lines").cast("bigint").alias("receipt_lines"),
+                    zero_fill("bill_lines").cast("bigint").alias("bill_lines"),
+                    "receipt_netval", "bill_netval", status.alias("status"))
+
+
+def receipt_sketches_daily(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One HLL sketch of receipt numbers per (date, store_code).
+
+    Sketches are small and mergeable: stored once per day, they give distinct
+    receipts for any period by union, without reading receipt lines again.
+    """
+    return (lines.groupBy(yyyymmdd_to_date("day").alias("date"), F.col("store").alias("store_code"))
+            .agg(F.hll_sketch_agg("billnum", lg_config_k).alias("receipts_sketch")))
+
+
+def receipts_by_month_from_sketches(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct receipts per (month, store_code) from daily sketches."""
+    return (sketches.groupBy(month_key("date").alias("month"), "store_code")
+            .agg(F.greatest(F.hll_sketch_estimate(F.hll_union_agg("receipts_sketch")), F.lit(1))
+                 .cast("bigint").alias("checks_count")))

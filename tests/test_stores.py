@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from tallyhouse.jobs import stores as jobs
@@ -103,3 +105,38 @@ def test_reports_match_reference_queries(spark, sf_dir, job, sql):
 
 def test_sort_report_order(spark, sf_dir):
     assert_same_bag(jobs.sort_report(spark, sf_dir), sf_dir, jobs.SORT_REPORT_SQL, order_by=["date", "store_code"])
+
+
+def test_bill_reconciliation_matches_reference(spark, sf_dir):
+    assert assert_same_bag(jobs.bill_reconciliation(spark, sf_dir), sf_dir, jobs.BILL_RECONCILIATION_SQL) > 0
+
+
+def test_reconciliation_statuses(spark):
+    lines = spark.createDataFrame([
+        line(1, "M1", 20210105, 1, "10.00", "1.00"), line(2, "M1", 20210105, 1, "10.00", "1.00"),
+        line(3, "M1", 20210105, 1, "10.00", "1.00"), line(4, "M1", 20210105, 1, "10.00", "1.00"),
+    ], FEEDS["receipt_lines"]).withColumn("netval", F.lit(" 10.00"))
+    bills = spark.createDataFrame([
+        (1, 1, 1, 1, Decimal("10.00"), None, None, None),
+        (2, 1, 1, 1, Decimal("9.99"), None, None, None),
+        (3, 1, 1, 1, Decimal("5.00"), None, None, None), (3, 2, 1, 1, Decimal("5.00"), None, None, None),
+        (5, 1, 1, 1, Decimal("1.00"), None, None, None),
+    ], FEEDS["bill_items"])
+    got = {r["billnum"]: r["status"] for r in stores.bill_reconciliation(lines, bills).collect()}
+    assert got == {1: "matched", 2: "amount_differs", 3: "lines_differ", 4: "only_receipts", 5: "only_bills"}
+
+
+def test_monthly_receipts_from_daily_sketches(spark, sf_dir):
+    approx = {(r["month"], r["store_code"]): r["checks_count"]
+              for r in jobs.approx_receipts_per_store_month(spark, sf_dir).collect()}
+    from pyspark.sql import functions as F2
+
+    from tallyhouse.functions import month_key, yyyymmdd_to_date
+    from tallyhouse.tables import read_feed
+
+    lines = read_feed(spark, sf_dir, "receipt_lines")
+    exact = {(r["month"], r["store"]): r["n"] for r in lines.groupBy(
+        month_key(yyyymmdd_to_date("day")).alias("month"), "store").agg(
+        F2.count_distinct("billnum").alias("n")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - n) <= 0.05 * n + 0.5 for k, n in exact.items())
