@@ -63,7 +63,7 @@ def plan_fact_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = planning.plan_fact_dashboard(mart, f.region_names, f.channels, f.products)
     wh = Warehouse.fresh(spark, "dashboard")
     # The feed shows its own '' for missing names and keeps the mart's other values.
-    publish(wh, "serving_plan_fact_dashboard", rows, ["date"], defaults=False)
+    publish(wh, "serving_plan_fact_dashboard", rows, SERVING_COPIES["plan_fact"], defaults=False)
     return wh.read("serving_plan_fact_dashboard")
 
 
@@ -112,13 +112,15 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(load_dimensions_into(wh, feeds), "table_name string, status string, rows bigint")
 
 
-# Serving copies: source table and the key each copy is sorted by.
+# Serving copies: source table and the keys each copy is sorted by. The first key is the
+# one readers filter on; the following ones let range partitioning split a store or day
+# that holds a large share of the rows over several tasks, keeping the order.
 SERVING_COPIES = {
-    "receipts": ["store"],
-    "traffic": ["plant"],
+    "receipts": ["store", "day", "billnum", "billitem"],
+    "traffic": ["plant", "date", "time", "frame_id"],
     "coupons": ["coupon_number"],
     "promos": ["promo_id"],
-    "plan_fact": ["date"],
+    "plan_fact": ["date", "region_code", "matdirec", "distr_chan"],
 }
 
 

@@ -142,3 +142,25 @@ def test_replace_partitions_drops_a_month_that_became_empty(wh, spark):
     assert values(wh) == ["j"]
     with pytest.raises(LoadError):
         replace_partitions(wh, "t", rows(spark, [(1, d("03-11"), "m")]), [202101], MONTHLY)
+
+
+def test_sorted_copy_splits_a_hot_store_over_several_files(spark):
+    from tallyhouse.warehouse.serving import publish
+
+    # Made-up receipts where one store holds 40% of the rows.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 5 < 2, F.lit("K101")).otherwise(F.format_string("K%03d", F.col("id") % 50 + 102))
+        .alias("store"), F.col("id").alias("billnum"))
+    w = Warehouse.fresh(spark, "serving-test")
+    # Small data would be merged back into one partition; large data keeps its ranges.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish(w, "copy", df, ["store", "billnum"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = (w.read("copy").withColumn("file", F.input_file_name()).groupBy("file")
+             .agg(F.min("store").alias("lo"), F.max("store").alias("hi"), F.count_if(F.col("store") == "K101")
+                  .alias("hot")).orderBy("lo", "hi").collect())
+    assert sum(1 for f in files if f["hot"]) >= 2
+    for a, b in zip(files, files[1:]):
+        assert a["hi"] <= b["lo"]
