@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallyhouse.config import fresh_location
+from tallyhouse.functions import dotted_to_date, yyyymmdd_to_date
 from tallyhouse.jobs.stores import agg_daily_traffic, agg_receipts_daily
 from tallyhouse.streaming.receipts import run_receipts_stream
 from tallyhouse.streaming.traffic import run_traffic_stream
@@ -10,15 +11,16 @@ from tallyhouse.tables import read_feed
 from tallyhouse.warehouse.store import Warehouse
 
 
-def _two_rounds(spark, small_dir, name, run):
+def _two_rounds(spark, small_dir, name, day, run):
+    """Earlier days arrive first; the stream stops, the rest arrives, the stream restarts."""
     inbox = fresh_location(spark, f"inbox-{name}")
     table = read_feed(spark, small_dir, name)
-    half = F.abs(F.hash(*table.columns)) % 2
+    early = F.coalesce(day < F.lit("2021-01-15").cast("date"), F.lit(False))
     wh = Warehouse.fresh(spark, f"stream-{name}")
     checkpoint = wh.root + "/_checkpoint"
-    table.where(half == 0).repartition(3).write.parquet(inbox + "/round=1")
+    table.where(early).repartition(3).write.parquet(inbox + "/round=1")
     run(wh, inbox, checkpoint)
-    table.where(half == 1).repartition(3).write.parquet(inbox + "/round=2")
+    table.where(~early).repartition(3).write.parquet(inbox + "/round=2")
     run(wh, inbox, checkpoint)
     return run(wh, inbox, checkpoint)  # a third start finds nothing new
 
@@ -28,11 +30,11 @@ def bag(df):
 
 
 def test_receipts_stream_equals_batch(spark, small_dir):
-    got = _two_rounds(spark, small_dir, "receipt_lines",
+    got = _two_rounds(spark, small_dir, "receipt_lines", yyyymmdd_to_date("day"),
                       lambda wh, src, ck: run_receipts_stream(spark, wh, src, ck, max_files_per_trigger=2))
     assert bag(got) == bag(agg_receipts_daily(spark, small_dir))
 
 
 def test_traffic_stream_equals_batch(spark, small_dir):
-    got = _two_rounds(spark, small_dir, "traffic_frames", lambda wh, src, ck: run_traffic_stream(wh, src, ck))
+    got = _two_rounds(spark, small_dir, "traffic_frames", dotted_to_date("date"), lambda wh, src, ck: run_traffic_stream(wh, src, ck))
     assert bag(got.select("store_code", "date", "traffic_count")) == bag(agg_daily_traffic(spark, small_dir))
