@@ -1,11 +1,12 @@
 """Dictionary lookups that never multiply rows.
 
-A dictionary is reduced to one row per key (the smallest non-NULL attribute wins,
-which settles duplicate keys deterministically) before it is joined. Dictionaries
-whose size is fixed by the business (regions, channels, shops) are broadcast; a
-dictionary that grows with the data is left to Spark's size-based join choice, which
-broadcasts it only under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise
-shuffles both sides.
+A dictionary that may repeat a key is reduced to one row per key first (the smallest
+non-NULL attribute wins, which settles duplicates deterministically); one whose keys
+are unique by its load checks is joined as it is. Dictionaries whose size is fixed by
+the business (regions, channels, shops) are broadcast; a dictionary that grows with
+the data is left to Spark's size-based join choice, which broadcasts it only under
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides (adaptive
+execution splits a skewed side, such as many rows with a NULL key).
 """
 
 from __future__ import annotations

@@ -111,8 +111,7 @@ def plan_fact(sales: DataFrame, plans: DataFrame, products: DataFrame, months: l
     )
 
 
-def _labelled(mart: DataFrame, region_names: DataFrame, channels: DataFrame, products: DataFrame,
-              default: str | None) -> DataFrame:
+def _labelled(mart: DataFrame, region_names: DataFrame, channels: DataFrame, default: str | None) -> DataFrame:
     # Region and channel dictionaries have one row per code and a fixed size.
     out = lookup(mart, region_names, {"region_code": "region"}, {"txt": "region_name"},
                  default=default, fixed_size=True, unique=True)
@@ -147,7 +146,7 @@ def _with_best_seller_labels(mart: DataFrame, products: DataFrame, default: str
 def plan_fact_daily(mart: DataFrame, region_names: DataFrame, channels: DataFrame,
                     products: DataFrame, prices: DataFrame) -> DataFrame:
     """Daily mart rows with labels and the best seller's price, once per price row."""
-    out = _labelled(mart, region_names, channels, products, None)
+    out = _labelled(mart, region_names, channels, None)
     out = _with_best_seller_labels(out, products, None)
     out = _with_best_seller_price(out, prices, by_channel=False)
     return out.select("date", "region_code", "region_name", "matdirec", "distr_chan", "channel_name",
@@ -164,7 +163,7 @@ def plan_fact_monthly(mart: DataFrame, region_names: DataFrame, channels: DataFr
     ``by_channel`` matches the price on the channel as well. The percentage is NULL
     when the plan total is 0.
     """
-    out = _labelled(mart, region_names, channels, products, None)
+    out = _labelled(mart, region_names, channels, None)
     out = _with_best_seller_labels(out, products, None)
     out = _with_best_seller_price(out, prices, by_channel=by_channel)
     groups = ["region_code", "region_name", "matdirec", "distr_chan", "channel_name",
@@ -182,7 +181,7 @@ def plan_fact_monthly(mart: DataFrame, region_names: DataFrame, channels: DataFr
 def plan_fact_dashboard(mart: DataFrame, region_names: DataFrame, channels: DataFrame,
                         products: DataFrame) -> DataFrame:
     """Mart rows with month key and names; missing text is shown as ``''``."""
-    out = _labelled(mart, region_names, channels, products, "")
+    out = _labelled(mart, region_names, channels, "")
     out = _with_best_seller_labels(out, products, "", brand=False)
     return out.select(
         "date",
