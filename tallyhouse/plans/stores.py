@@ -48,13 +48,11 @@ def receipts_daily(lines: DataFrame, first: int | None = None, last: int | None
     """Receipts, items, gross revenue (and tax) per (date, [stored month,] store_code).
 
     ``first``/``last`` restrict the stored ``YYYYMM`` month. NULL day or store forms
-    its own group; repeated lines count each time.
+    its own group; repeated lines count each time. Lines are grouped on the stored
+    ``YYYYMMDD`` number, which is turned into a date once per group.
     """
     lines = _stored_month_between(lines, first, last)
-    keys = [yyyymmdd_to_date("day").alias("date")]
-    if by_stored_month:
-        keys.append(F.col("month"))
-    keys.append(F.col("store").alias("store_code"))
+    keys = ["day"] + (["month"] if by_stored_month else []) + [F.col("store").alias("store_code")]
     aggs = [
         F.count_distinct("billnum").alias("checks_count"),
         F.sum("qty").cast("bigint").alias("items_sold"),
@@ -62,7 +60,8 @@ def receipts_daily(lines: DataFrame, first: int | None = None, last: int | None
     ]
     if with_tax:
         aggs.append(F.sum(text_to_decimal("tax", 17, 2)).cast("decimal(17,2)").alias("tax_amount"))
-    return lines.groupBy(*keys).agg(*aggs)
+    out = lines.groupBy(*keys).agg(*aggs)
+    return out.select(yyyymmdd_to_date("day").alias("date"), *[c for c in out.columns if c != "day"])
 
 
 def approx_receipts_daily(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
