@@ -182,21 +182,21 @@ class Warehouse:
         """
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
         out = df
+        if partitioning is not None:
+            out = out.withColumn(PART_COLUMN, partitioning(out).cast("int"))
+            if sort_by:
+                out = out.repartitionByRange(PART_COLUMN, *sort_by).sortWithinPartitions(PART_COLUMN, *sort_by)
+            else:
+                out = out.sortWithinPartitions(PART_COLUMN)
+        elif sort_by:
+            out = out.repartitionByRange(*[F.col(c).asc_nulls_last() for c in sort_by]).sortWithinPartitions(*sort_by)
+        # Metrics are observed in the writing stage itself, so a retried task counts once.
         if observe is not None:
             out = out.observe(observe, *exprs)
         if partitioning is None:
-            if sort_by:
-                out = out.repartitionByRange(*[F.col(c).asc_nulls_last() for c in sort_by]) \
-                    .sortWithinPartitions(*sort_by)
             counter = Observation()
-            out = out.observe(counter, F.count(F.lit(1)).alias("rows"))
-            out.write.mode("errorifexists").parquet(folder)
+            out.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
             return [Entry(None, folder, int(counter.get["rows"]))]
-        out = out.withColumn(PART_COLUMN, partitioning(out).cast("int"))
-        if sort_by:
-            out = out.repartitionByRange(PART_COLUMN, *sort_by).sortWithinPartitions(PART_COLUMN, *sort_by)
-        else:
-            out = out.sortWithinPartitions(PART_COLUMN)
         out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
         try:
             counts = (self.spark.read.parquet(folder).groupBy(PART_COLUMN).count().collect())
