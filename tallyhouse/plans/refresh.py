@@ -24,7 +24,7 @@ from tallyhouse.jobs.cleansing import cleanse_into
 from tallyhouse.jobs.marts import MIN_MART_ROWS, load_dimensions_into, publish_copies, store_plan_fact
 from tallyhouse.jobs.staging import stage_incremental_into
 from tallyhouse.operators import cleansing
-from tallyhouse.schemas import FEEDS
+from tallyhouse.schemas import FEEDS, STG_TRAFFIC
 from tallyhouse.sources.staging import Feed, StageError, stage_best_effort, stage_strict
 from tallyhouse.warehouse.catalog import FACTS
 from tallyhouse.warehouse.loads import LoadError, incremental_load, require_rows
@@ -32,6 +32,9 @@ from tallyhouse.warehouse.store import Warehouse
 
 CSV_FEEDS = ("receipt_lines", "coupons", "prices", "products", "promos", "region_names", "shops")
 REMOTE_FEEDS = ("channels", "plans", "pos_sales", "traffic_frames")
+# Staged shapes of the remote feeds: as the feed, except that traffic keeps its day and
+# time as text under their own names.
+REMOTE_STAGING = {**{name: FEEDS[name] for name in REMOTE_FEEDS}, "traffic_frames": STG_TRAFFIC}
 
 
 @dataclass
@@ -67,8 +70,7 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
 
     # 2. Remote feeds, strict: the first failure stops the run.
     for feed in REMOTE_FEEDS:
-        schema = FEEDS[feed]
-        result = stage_strict(wh, f"stg_{feed}", sources.remote[feed], schema)
+        result = stage_strict(wh, f"stg_{feed}", sources.remote[feed], REMOTE_STAGING[feed])
         if result.rows < 1:
             raise StageError(f"stg_{feed} is empty")
         written[f"stg_{feed}"] = result.rows

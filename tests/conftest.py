@@ -36,3 +36,12 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def any_dir(request):
+    """The regular tables and, when present, the small copy with NULLs and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables are not available")
+    return path

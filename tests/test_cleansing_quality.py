@@ -26,8 +26,8 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
-def test_jobs_match_reference_queries(spark, sf_dir, job, sql):
-    assert assert_same_bag(job(spark, sf_dir), sf_dir, sql) > 0
+def test_jobs_match_reference_queries(spark, any_dir, job, sql):
+    assert assert_same_bag(job(spark, any_dir), any_dir, sql) > 0
 
 
 def test_promo_product_keeps_tabs_and_loses_spaces(spark):

@@ -124,8 +124,8 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("job,sql", REPORTS, ids=[j.__name__ for j, _ in REPORTS])
-def test_reports_match_reference_queries(spark, sf_dir, job, sql):
-    assert assert_same_bag(job(spark, sf_dir), sf_dir, sql) > 0
+def test_reports_match_reference_queries(spark, any_dir, job, sql):
+    assert assert_same_bag(job(spark, any_dir), any_dir, sql) > 0
 
 
 def test_mart_totals_equal_input_totals(spark, sf_dir):
