@@ -140,3 +140,16 @@ def test_monthly_receipts_from_daily_sketches(spark, sf_dir):
         F2.count_distinct("billnum").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - n) <= 0.05 * n + 0.5 for k, n in exact.items())
+
+
+def test_finance_and_shop_daily_agree_where_months_match(spark, sf_dir):
+    keys = ["date", "store_code"]
+    shared = ["store_name", "checks_count", "items_sold", "revenue", "traffic_count"]
+    fin = jobs.finance_daily(spark, sf_dir).select(*keys, "month", *shared)
+    shop = jobs.shop_daily(spark, sf_dir).select(*keys, "month", *shared)
+    # A store-day whose lines all carry the stored month of their day is the same row in both.
+    mixed = shop.groupBy(*keys).count().where("count > 1").select(*keys)
+    fin_same = fin.join(mixed, keys, "left_anti")
+    shop_same = shop.join(mixed, keys, "left_anti").join(fin_same.select(*keys, "month"), keys + ["month"], "left_semi")
+    assert shop_same.count() > 0
+    assert shop_same.exceptAll(fin_same).count() == 0

@@ -164,3 +164,11 @@ def test_sorted_copy_splits_a_hot_store_over_several_files(spark):
     assert sum(1 for f in files if f["hot"]) >= 2
     for a, b in zip(files, files[1:]):
         assert a["hi"] <= b["lo"]
+
+
+def test_upsert_with_non_null_keys_is_idempotent(wh, spark):
+    batch = rows(spark, [(2, d("02-11"), "c"), (7, d("03-02"), "e"), (7, d("03-02"), "e")])
+    upsert(wh, "t", batch, ["key"], MONTHLY)
+    once = sorted(tuple(r) for r in wh.read("t").collect() if r["key"] is not None)
+    upsert(wh, "t", batch, ["key"], MONTHLY)
+    assert sorted(tuple(r) for r in wh.read("t").collect() if r["key"] is not None) == once
