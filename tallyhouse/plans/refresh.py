@@ -7,7 +7,7 @@ gate follows each group and the first failure stops the run.
 
 Every step is safe to repeat: staging, cleansing, dimensions, marts and serving
 copies are rebuilt whole and switched on success; facts load only rows after their
-stored cursors, and cursors are stored after the data. A run stopped at any point
+stored cursors, and a fact's new cursor is switched in with its data. A run stopped at any point
 and started again therefore ends with the tables of one uninterrupted run, and a
 second run on unchanged feeds changes no data.
 """

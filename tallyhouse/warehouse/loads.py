@@ -11,8 +11,9 @@ Upsert semantics (delete, then insert; not a merge):
 * the whole batch is inserted, duplicate keys included;
 * keys compare with plain equality, so a row with a NULL key is never replaced;
 * with a cursor column only source rows strictly after the stored cursor load, and
-  the new cursor (the batch maximum, as text) is stored after the data switch. A stop
-  between the two replays the same batch, which deletes and re-inserts the same rows.
+  the new cursor (the batch maximum, as text) is switched in together with the data,
+  after the data is written. A stop before the switch changes neither, and the next
+  run loads the same batch again.
 
 Only months that hold a matched key are rewritten; the batch itself lands in new
 folders next to the untouched months.
@@ -131,11 +132,17 @@ def cursor_batch(wh: Warehouse, table: str, source: DataFrame, cursor_col: str |
 
 def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
            partitioning: Partitioning | None = None, cursor_col: str | None = None,
-           truncate_first: bool = False, required: list[str] | None = None) -> LoadResult:
+           truncate_first: bool = False, required: list[str] | None = None,
+           store_cursor: bool = False, cursor_value=None, before_switch=None) -> LoadResult:
     """Delete-then-insert upsert of ``source`` into ``table`` by ``keys``.
 
-    ``truncate_first`` replaces the whole table with the batch (unless the batch is
-    empty) and neither reads nor moves the cursor.
+    With ``cursor_col`` only rows after the stored cursor load; with ``store_cursor``
+    the new cursor (``cursor_value`` — a value, or a function giving it once the batch
+    is written — or else the batch maximum of ``cursor_col``) and the
+    cumulative inserted rows are stored in the same switch as the data. ``before_switch``
+    is called once the new folders are written, just before the switch (for progress
+    reporting). ``truncate_first`` replaces the whole table with the batch (unless the
+    batch is empty) and neither reads nor moves the cursor.
     """
     prev = wh.state(table)
     use_cursor = bool(cursor_col) and cursor_col in source.columns and not truncate_first
@@ -151,9 +158,21 @@ def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
         return LoadResult(table, "no data", rows=prev.rows if prev else 0)
     partitioned = partitioning is not None
     cursor = obs.get["cursor"] if use_cursor else None
+    new_state = None
+    if store_cursor and not truncate_first:
+        before = wh.cursor(table)
+        value = cursor_value() if callable(cursor_value) else cursor_value
+        if value is None:
+            value = cursor
+        if value is None and before is not None:
+            value = before.last_load_value
+        new_state = (value, (before.rows_loaded if before is not None else 0) + inserted)
+        cursor = value
     if truncate_first or prev is None:
         schema = prev.schema if prev is not None else batch.schema
-        st = wh.commit(table, schema, new_entries, partitioned, prev)
+        if before_switch is not None:
+            before_switch()
+        st = wh.commit(table, schema, new_entries, partitioned, prev, cursor=new_state)
         return LoadResult(table, "loaded", inserted=inserted, rows=st.rows, cursor=cursor)
 
     # Months (or the whole table) holding a key of the batch are rewritten without
@@ -177,31 +196,24 @@ def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
         affected = wh.read_state(prev, sorted(hit_parts, key=lambda p: (p is None, p)) if partitioned else None)
         rewritten = wh.write_folder(table, affected.join(batch_keys, keys, "left_anti"), partitioning)
     deleted = old_rows - sum(e.rows for e in rewritten)
-    st = wh.commit(table, prev.schema, kept + rewritten + new_entries, partitioned, prev)
-    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, rows=st.rows,
-                      cursor=cursor)
+    if before_switch is not None:
+        before_switch()
+    st = wh.commit(table, prev.schema, kept + rewritten + new_entries, partitioned, prev, cursor=new_state)
+    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, rows=st.rows, cursor=cursor)
 
 
 def incremental_load(wh: Warehouse, table: str, source: DataFrame, keys: list[str], cursor_col: str,
                      partitioning: Partitioning | None = None, required: list[str] | None = None,
                      after_data=None) -> LoadResult:
-    """Upsert of the rows after the stored cursor, then the cursor and row count are stored.
+    """Upsert of the rows after the stored cursor, storing the new cursor with the data.
 
-    The load-state row (high-water mark, cumulative inserted rows, status) is written
-    only after the data switch, so the state never runs ahead of the data.
-    ``after_data`` is called between the two (for progress reporting).
+    The load state (high-water mark, cumulative inserted rows, status) is switched in
+    the same registry append as the data, after the data is written, so the state
+    never runs ahead of the data and a stop before the switch changes neither.
+    ``after_data`` is called once the data is written, before the switch.
     """
-    result = upsert(wh, table, source, keys, partitioning, cursor_col, required=required)
-    if after_data is not None:
-        after_data()
-    if result.status == "loaded" and cursor_col in source.columns:
-        prev = wh.cursor(table)
-        loaded = (prev["rows_loaded"] if prev is not None else 0) + result.inserted
-        cursor = result.cursor
-        if cursor is None:  # first load of a table without a cursor result
-            cursor = prev["last_load_value"] if prev is not None else None
-        wh.save_cursor(table, cursor, loaded)
-    return result
+    return upsert(wh, table, source, keys, partitioning, cursor_col, required=required,
+                  store_cursor=cursor_col in source.columns, before_switch=after_data)
 
 
 def require_rows(wh: Warehouse, table: str, minimum: int = 1) -> int:
@@ -238,13 +250,9 @@ def replace_partitions(wh: Warehouse, table: str, source: DataFrame, parts: list
 
 def backfill(wh: Warehouse, table: str, source: DataFrame, keys: list[str], cursor_col: str,
              partitioning: Partitioning | None = None) -> LoadResult:
-    """Upserts the whole source without a cursor (recovering rows a cursor load skipped),
-    then stores the source's largest cursor value as the new mark."""
+    """Upserts the whole source without a cursor (recovering rows a cursor load skipped)
+    and stores the source's largest cursor value as the new mark, in the same switch."""
     obs = Observation()
     counted = source.observe(obs, F.max(cursor_col).cast("string").alias("cursor"))
-    result = upsert(wh, table, counted, keys, partitioning)
-    if result.status == "loaded":
-        prev = wh.cursor(table)
-        loaded = (prev["rows_loaded"] if prev is not None else 0) + result.inserted
-        wh.save_cursor(table, obs.get["cursor"], loaded)
-    return result
+    return upsert(wh, table, counted, keys, partitioning, store_cursor=True,
+                  cursor_value=lambda: obs.get["cursor"])

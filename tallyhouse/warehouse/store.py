@@ -3,12 +3,15 @@
 A table is a list of Parquet folders, one or more per partition, recorded in an
 append-only registry (``<root>/_registry``). Every change writes new folders first
 and then appends one registry file naming the table's new folder list under the next
-version number; readers take the highest version. So:
+version number; readers take the highest version. Load cursors (high-water mark,
+cumulative rows, status) live in the same registry, and a load's new cursor is part of
+the same append as its folders. So:
 
 * a write that fails leaves the table as it was (its folders are never named);
 * replacing one month writes that month only and re-uses the other months' folders;
 * a month that ends up empty simply drops out of the list;
-* the switch is one small append, and cursors are written after it.
+* the switch is one small append, after the data is written, and data and cursor
+  change together: a cursor never runs ahead of its data.
 
 One writer per table is assumed. Old folders are kept; removing them is left to the
 operator of the warehouse, who knows which versions readers still use.
@@ -23,7 +26,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,16 +38,34 @@ DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
+    T.StructField("kind", T.StringType()),            # 'entry' (a folder) or 'cursor'
     T.StructField("version", T.LongType()),
     T.StructField("partitioned", T.BooleanType()),
     T.StructField("part", T.StringType()),
     T.StructField("location", T.StringType()),
     T.StructField("rows", T.LongType()),
     T.StructField("schema_json", T.StringType()),
+    T.StructField("last_load_value", T.StringType()),
+    T.StructField("rows_loaded", T.LongType()),
+    T.StructField("status", T.StringType()),
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
-CURSOR_LOG_SCHEMA = T.StructType(LOAD_CURSORS.fields + [T.StructField("version", T.LongType())])
+
+@dataclass(frozen=True)
+class Cursor:
+    """The load state of a table: high-water mark, cumulative inserted rows, status."""
+
+    table_name: str
+    last_load_value: str | None
+    rows_loaded: int
+    status: str
+    updated_at: dt.datetime
+    version: int
+
+    def __getitem__(self, name: str):
+        return getattr(self, name)
+
 
 # A partitioning maps a table's rows to their partition value (an integer month key).
 Partitioning = Callable[[DataFrame], Column]
@@ -98,9 +119,9 @@ class Warehouse:
         return wh
 
     def create(self) -> "Warehouse":
-        """Creates the empty registry and load-state logs of a new warehouse folder."""
-        for name, schema in (("_registry", REGISTRY_SCHEMA), ("_load_cursors", CURSOR_LOG_SCHEMA)):
-            self.spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(f"{self.root}/{name}")
+        """Creates the empty registry of a new warehouse folder."""
+        (self.spark.createDataFrame([], REGISTRY_SCHEMA).coalesce(1)
+         .write.mode("ignore").parquet(f"{self.root}/_registry"))
         return self
 
     # -- registry ---------------------------------------------------------------
@@ -113,46 +134,70 @@ class Warehouse:
                 return None
             raise
 
-    def _load_states(self) -> dict[str, TableState]:
+    def _load_registry(self) -> None:
         log = self._read_log("_registry", REGISTRY_SCHEMA)
+        self._states, self._cursors = {}, {}
         if log is None:
-            return {}
-        latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
+            return
+        latest = log.groupBy("table_name", "kind").agg(F.max("version").alias("version"))
         by_table: dict[str, list] = {}
-        for r in log.join(latest, ["table_name", "version"]).collect():
-            by_table.setdefault(r["table_name"], []).append(r)
-        states = {}
+        for r in log.join(latest, ["table_name", "kind", "version"]).collect():
+            if r["kind"] == "cursor":
+                self._cursors[r["table_name"]] = Cursor(r["table_name"], r["last_load_value"], r["rows_loaded"],
+                                                        r["status"], r["committed_at"], r["version"])
+            else:
+                by_table.setdefault(r["table_name"], []).append(r)
         for table, rows in by_table.items():
             schema = T.StructType.fromJson(json.loads(rows[0]["schema_json"]))
             entries = tuple(Entry(r["part"], r["location"], r["rows"]) for r in rows if r["location"])
-            states[table] = TableState(rows[0]["version"], bool(rows[0]["partitioned"]), schema, entries)
-        return states
+            self._states[table] = TableState(rows[0]["version"], bool(rows[0]["partitioned"]), schema, entries)
 
     def state(self, table: str) -> TableState | None:
         """The committed state of a table, or None when it was never created."""
         if self._states is None:
-            self._states = self._load_states()
+            self._load_registry()
         return self._states.get(table)
 
     def exists(self, table: str) -> bool:
         return self.state(table) is not None
 
     def commit(self, table: str, schema: T.StructType, entries: list[Entry], partitioned: bool,
-               previous: TableState | None) -> TableState:
-        """Switches the table to ``entries`` by appending its next version to the registry."""
+               previous: TableState | None, cursor: tuple[str | None, int] | None = None) -> TableState:
+        """Switches the table to ``entries`` by appending its next version to the registry.
+
+        ``cursor`` — (new high-water mark, cumulative inserted rows) — is stored in the
+        same append, so the data and the load state change together.
+        """
         version = (previous.version if previous else 0) + 1
         now = _now()
         schema_json = schema.json()
-        rows = [(table, version, partitioned, e.part, e.location, e.rows, schema_json, now) for e in entries]
+        rows = [(table, "entry", version, partitioned, e.part, e.location, e.rows, schema_json, None, None, None, now)
+                for e in entries]
         if not rows:  # an existing but empty table
-            rows = [(table, version, partitioned, None, None, 0, schema_json, now)]
-        (self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_registry"))
+            rows = [(table, "entry", version, partitioned, None, None, 0, schema_json, None, None, None, now)]
+        new_cursor = self._cursor_row(table, cursor, now) if cursor is not None else None
+        if new_cursor is not None:
+            rows.append(new_cursor[0])
+        self._append(rows)
         st = TableState(version, partitioned, schema, tuple(entries))
         if self._states is not None:
             self._states[table] = st
+        if new_cursor is not None and self._cursors is not None:
+            self._cursors[table] = new_cursor[1]
         return st
 
+    def _append(self, rows: list[tuple]) -> None:
+        (self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/_registry"))
+
+    def _cursor_row(self, table: str, cursor: tuple[str | None, int], now: dt.datetime,
+                    status: str = "SUCCESS") -> tuple[tuple, Cursor]:
+        value, rows_loaded = cursor
+        prev = self.cursor(table)
+        version = (prev.version if prev else 0) + 1
+        row = (table, "cursor", version, None, None, None, None, None, value, rows_loaded, status, now)
+        return row, Cursor(table, value, rows_loaded, status, now, version)
+
     # -- data -------------------------------------------------------------------
 
     def read(self, table: str, parts: list | None = None) -> DataFrame:
@@ -212,32 +257,26 @@ class Warehouse:
 
     # -- load state -------------------------------------------------------------
 
-    def cursor(self, table: str):
-        """The latest load-state row of a table (a Row), or None."""
+    def cursor(self, table: str) -> Cursor | None:
+        """The latest load state of a table, or None."""
         if self._cursors is None:
-            self._cursors = {r["table_name"]: r for r in self._latest_cursors().collect()}
+            self._load_registry()
         return self._cursors.get(table)
 
-    def _latest_cursors(self) -> DataFrame:
-        log = self._read_log("_load_cursors", CURSOR_LOG_SCHEMA)
-        if log is None:
-            return self.spark.createDataFrame([], CURSOR_LOG_SCHEMA)
-        latest = log.groupBy("table_name").agg(F.max("version").alias("version"))
-        return log.join(latest, ["table_name", "version"])
-
     def save_cursor(self, table: str, value: str | None, rows_loaded: int, status: str = "SUCCESS") -> None:
-        prev = self.cursor(table)
-        version = (prev["version"] if prev else 0) + 1
-        now = _now()
-        values = (table, now, value, rows_loaded, status, now, version)
-        df = self.spark.createDataFrame([values], CURSOR_LOG_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_load_cursors")
+        """Stores a load state on its own (without a data change)."""
+        row, cur = self._cursor_row(table, (value, rows_loaded), _now(), status)
+        self._append([row])
         if self._cursors is not None:
-            self._cursors[table] = Row(**dict(zip(CURSOR_LOG_SCHEMA.fieldNames(), values)))
+            self._cursors[table] = cur
 
     def cursors(self) -> DataFrame:
-        """Current load state: one row per table with its latest values."""
-        return self._latest_cursors().select(*LOAD_CURSORS.fieldNames())
+        """Current load state: one row per loaded table."""
+        if self._cursors is None:
+            self._load_registry()
+        rows = [(c.table_name, c.updated_at, c.last_load_value, c.rows_loaded, c.status, c.updated_at)
+                for c in self._cursors.values()]
+        return self.spark.createDataFrame(rows, LOAD_CURSORS)
 
 
 def by_month(column: str) -> Partitioning:
