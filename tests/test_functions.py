@@ -66,3 +66,22 @@ def test_day_as_date_accepts_dates_and_numbers(spark):
 
     df = spark.createDataFrame([(20210105, dt.date(2021, 1, 5))], "n int, d date")
     assert tuple(df.select(day_as_date(df, "n"), day_as_date(df, "d")).first()) == (dt.date(2021, 1, 5),) * 2
+
+
+def test_ratio_matches_decimal_rounding_on_random_integers(spark):
+    from decimal import ROUND_HALF_UP, Decimal as D
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(-10**6, 10**6)), min_size=50, max_size=50)
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "a bigint, b bigint")
+        got = [r[0] for r in df.select(ratio_2dp(F.col("a"), F.col("b"))).collect()]
+        want = [None if b == 0 else (D(a) / D(b)).quantize(D("0.01"), rounding=ROUND_HALF_UP) for a, b in rows]
+        assert got == want
+
+    check()
