@@ -88,6 +88,12 @@ def plan_fact_dashboard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.plan_fact_dashboard(mart, f.region_names, f.channels, f.products)
 
 
+def plan_fact_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan against actual per month, region and product direction over every sales month."""
+    f = Feeds(spark, source_dir)
+    return planning.plan_fact_by_direction(planning.plan_fact(f.pos_sales, f.plans, f.products, SALES_MONTHS))
+
+
 def dictionary_lookup_composite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sales line's price by product, region and channel; a miss gives 0.00."""
     f = Feeds(spark, source_dir)
@@ -222,3 +228,10 @@ SELECT '2021-03' AS month,
        CAST(COUNT(*) FILTER (WHERE date IS NOT NULL AND strftime(date, '%Y-%m') <> '2021-03') AS BIGINT) AS rows_outside,
        CAST(COUNT(*) FILTER (WHERE date IS NULL) AS BIGINT) AS rows_null
 FROM pos_sales"""
+
+PLAN_FACT_REGION_MONTH_SQL = f"""
+WITH m AS ({_mart_sql(SALES_MONTHS)})
+SELECT CAST(year(date) * 100 + month(date) AS INTEGER) AS month, region_code, matdirec,
+       CAST(SUM(plan_quantity) AS BIGINT) AS plan_quantity, CAST(SUM(fact_quantity) AS BIGINT) AS fact_quantity,
+       {ratio_sql('100 * SUM(fact_quantity)', 'SUM(plan_quantity)')} AS percent_complete
+FROM m GROUP BY ALL"""

@@ -192,3 +192,16 @@ def plan_fact_dashboard(mart: DataFrame, region_names: DataFrame, channels: Data
         F.coalesce("top_material_code", F.lit("")).alias("top_material_code"),
         "top_material_name",
     )
+
+
+def plan_fact_by_direction(mart: DataFrame) -> DataFrame:
+    """Monthly plan against actual per region and product direction, all channels together.
+
+    Plans are set per direction; this is the view at which they are reviewed. The
+    percentage is exact to two places and NULL when the plan total is 0.
+    """
+    agg = mart.groupBy(month_key("date").alias("month"), "region_code", "matdirec").agg(
+        F.sum("plan_quantity").cast("bigint").alias("plan_quantity"),
+        F.sum("fact_quantity").cast("bigint").alias("fact_quantity"))
+    return agg.select("month", "region_code", "matdirec", "plan_quantity", "fact_quantity",
+                      ratio_2dp(F.col("fact_quantity") * 100, F.col("plan_quantity")).alias("percent_complete"))

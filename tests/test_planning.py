@@ -120,6 +120,7 @@ REPORTS = [
     (jobs.plan_fact_dashboard_rows, jobs.PLAN_FACT_DASHBOARD_SQL),
     (jobs.dictionary_lookup_composite, jobs.DICTIONARY_LOOKUP_COMPOSITE_SQL),
     (jobs.check_partition_bounds, jobs.CHECK_PARTITION_BOUNDS_SQL),
+    (jobs.plan_fact_region_month, jobs.PLAN_FACT_REGION_MONTH_SQL),
 ]
 
 
