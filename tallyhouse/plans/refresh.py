@@ -37,6 +37,10 @@ REMOTE_FEEDS = ("channels", "plans", "pos_sales", "traffic_frames")
 REMOTE_STAGING = {**{name: FEEDS[name] for name in REMOTE_FEEDS}, "traffic_frames": STG_TRAFFIC}
 
 
+# Registry files after which a run folds the registry into a new generation.
+REGISTRY_FILES_BEFORE_COMPACTION = 200
+
+
 @dataclass
 class RefreshSources:
     """Where the feeds come from: CSV paths and remote-database readers.
@@ -135,4 +139,7 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
         written[f"serving_{name}"] = rows
     step("serving")
 
+    # Keep the registry read at start-up small: fold it into one file now and then.
+    wh.compact(min_files=REGISTRY_FILES_BEFORE_COMPACTION)
+
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows bigint")

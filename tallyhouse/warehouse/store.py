@@ -13,6 +13,10 @@ the same append as its folders. So:
 * the switch is one small append, after the data is written, and data and cursor
   change together: a cursor never runs ahead of its data.
 
+The registry is written in generations (``_registry/gen=<n>``). Readers read only the
+newest generation; :meth:`Warehouse.compact` starts a new one whose first file holds
+the current state, so the files read stay few however long the warehouse runs.
+
 One writer per table is assumed. Old folders are kept; removing them is left to the
 operator of the warehouse, who knows which versions readers still use.
 """
@@ -21,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -109,6 +114,8 @@ class Warehouse:
         # from the logs once and kept current by this writer's own commits.
         self._states: dict[str, TableState] | None = None
         self._cursors: dict | None = None
+        self._generation = 0        # registry generation that appends go to
+        self._appended = 0          # files in that generation
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -121,27 +128,40 @@ class Warehouse:
     def create(self) -> "Warehouse":
         """Creates the empty registry of a new warehouse folder."""
         (self.spark.createDataFrame([], REGISTRY_SCHEMA).coalesce(1)
-         .write.mode("ignore").parquet(f"{self.root}/_registry"))
+         .write.mode("ignore").parquet(self._generation_path(0)))
         return self
 
+    def _generation_path(self, generation: int) -> str:
+        return f"{self.root}/_registry/gen={generation}"
+
     # -- registry ---------------------------------------------------------------
 
-    def _read_log(self, name: str, schema: T.StructType) -> DataFrame | None:
+    def _read_registry(self) -> DataFrame | None:
+        """The newest registry generation (found from the file listing alone)."""
         try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+            files = self.spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self.root}/_registry").inputFiles()
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
                 return None
             raise
+        generations = [int(m.group(1)) for f in files if (m := re.search(r"/gen=(\d+)/", f))]
+        if not generations:
+            return None
+        self._generation = max(generations)
+        self._appended = generations.count(self._generation)
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._generation_path(self._generation))
+
+    def _latest_rows(self, log: DataFrame) -> DataFrame:
+        latest = log.groupBy("table_name", "kind").agg(F.max("version").alias("version"))
+        return log.join(latest, ["table_name", "kind", "version"])
 
     def _load_registry(self) -> None:
-        log = self._read_log("_registry", REGISTRY_SCHEMA)
+        log = self._read_registry()
         self._states, self._cursors = {}, {}
         if log is None:
             return
-        latest = log.groupBy("table_name", "kind").agg(F.max("version").alias("version"))
         by_table: dict[str, list] = {}
-        for r in log.join(latest, ["table_name", "kind", "version"]).collect():
+        for r in self._latest_rows(log).collect():
             if r["kind"] == "cursor":
                 self._cursors[r["table_name"]] = Cursor(r["table_name"], r["last_load_value"], r["rows_loaded"],
                                                         r["status"], r["committed_at"], r["version"])
@@ -152,6 +172,27 @@ class Warehouse:
             entries = tuple(Entry(r["part"], r["location"], r["rows"]) for r in rows if r["location"])
             self._states[table] = TableState(rows[0]["version"], bool(rows[0]["partitioned"]), schema, entries)
 
+    def compact(self, min_files: int = 0) -> bool:
+        """Starts a new registry generation holding only the current state.
+
+        Does nothing while the current generation has fewer than ``min_files`` files.
+        The new generation's single file names every table's current folders and load
+        state; earlier generations are left in place and no longer read.
+        """
+        if self._states is None:
+            self._load_registry()
+        if self._appended < max(min_files, 1):
+            return False
+        current = self._read_registry_generation(self._generation)
+        (self._latest_rows(current).select(*REGISTRY_SCHEMA.fieldNames()).coalesce(1)
+         .write.mode("errorifexists").parquet(self._generation_path(self._generation + 1)))
+        self._generation += 1
+        self._appended = 1
+        return True
+
+    def _read_registry_generation(self, generation: int) -> DataFrame:
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._generation_path(generation))
+
     def state(self, table: str) -> TableState | None:
         """The committed state of a table, or None when it was never created."""
         if self._states is None:
@@ -188,7 +229,8 @@ class Warehouse:
 
     def _append(self, rows: list[tuple]) -> None:
         (self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_registry"))
+         .write.mode("append").parquet(self._generation_path(self._generation)))
+        self._appended += 1
 
     def _cursor_row(self, table: str, cursor: tuple[str | None, int], now: dt.datetime,
                     status: str = "SUCCESS") -> tuple[tuple, Cursor]:
