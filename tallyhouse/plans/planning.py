@@ -67,7 +67,9 @@ def top_product_per_region(sales: DataFrame, months: list[str] | None = None,
     ties go to the smallest code, a NULL material after every code.
     """
     by_material = _by_material if _by_material is not None else _sales_by_material(sales, months)
-    totals = (by_material.where(F.col("date").isNotNull())
+    if not months:  # a month range already leaves out undated sales
+        by_material = by_material.where(F.col("date").isNotNull())
+    totals = (by_material
               .groupBy(F.date_format("date", "yyyy-MM").alias("month"), "region", "material")
               .agg(F.sum("quantity").cast("bigint").alias("quantity")))
     w = Window.partitionBy("month", "region").orderBy(
@@ -89,13 +91,17 @@ def plan_fact(sales: DataFrame, plans: DataFrame, products: DataFrame, months: l
            .select("month", F.col("region").alias("__top_region"),
                    F.col("material").alias("top_material_code")))
     joined = actual.join(plan, MART_KEYS, "full")
-    # One row per region and month: bounded by the number of regions.
+    # One row per region and month: bounded by the number of regions. The keys are
+    # compared null-safely so that no NULL filter is pushed into the best-seller side,
+    # which keeps its sales aggregate identical to the one above and lets Spark reuse
+    # that shuffle; a NULL region still gets no best seller.
     joined = joined.withColumn("__month", F.date_format("date", "yyyy-MM"))
     joined = joined.join(
         F.broadcast(top),
-        (joined["__month"] == top["month"]) & (joined["region"] == top["__top_region"]),
+        joined["__month"].eqNullSafe(top["month"]) & joined["region"].eqNullSafe(top["__top_region"]),
         "left",
-    )
+    ).withColumn("top_material_code",
+                 F.when(F.col("region").isNotNull(), F.col("top_material_code")))
     plan_q = zero_fill("plan_quantity").cast("bigint")
     fact_q = zero_fill("fact_quantity").cast("bigint")
     return joined.select(

@@ -140,3 +140,14 @@ def test_mart_totals_equal_input_totals(spark, sf_dir):
     jan = (F.col("date") >= F.lit("2021-01-01").cast("date")) & (F.col("date") < F.lit("2021-02-01").cast("date"))
     assert totals[0] == f.pos_sales.where(jan).agg(F.sum("quantity")).first()[0]
     assert totals[1] == f.plans.where(jan).agg(F.sum("quantity")).first()[0]
+
+
+def test_region_without_code_gets_no_best_seller(spark, example):
+    _, plans, products = example
+    sales = spark.createDataFrame([
+        (d("01-05"), None, "A", "1", 10, "c1", "1"),
+        (d("01-05"), "R1", "B", "1", 3, "c2", "1"),
+    ], FEEDS["pos_sales"])
+    rows = {r["region_code"]: r["top_material_code"]
+            for r in planning.plan_fact(sales, plans, products, ["2021-01"]).collect()}
+    assert rows[None] is None and rows["R1"] == "B"

@@ -59,3 +59,9 @@ def test_fixed_size_dictionaries_are_broadcast(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     text = plan_text(stores.agg_daily_traffic(spark, sf_dir))
     assert "ReadSchema: struct<plant:string,date:string,quantity:int>" in text
+
+
+def test_sales_of_the_mart_are_shuffled_once(spark, sf_dir):
+    df = planning.plan_fact_rows(spark, sf_dir)
+    df.collect()  # the final adaptive plan shows reused stages
+    assert "ReusedExchange" in plan_text(df)
