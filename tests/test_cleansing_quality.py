@@ -56,3 +56,30 @@ def test_price_overflow_counts_as_a_violation(spark):
     df = spark.createDataFrame([("123456789.00",), ("99999999.994",), ("99999999.995",), (None,)], "price string")
     got = quality.violation_counts({"prices": (df, {"price": quality.decimal_violation("price", 10, 2)})}).first()
     assert got["violations"] == 2
+
+
+def test_cleansing_fails_on_text_that_does_not_parse(spark):
+    from tallyhouse.jobs.cleansing import cleanse_into
+    from tallyhouse.warehouse.store import Warehouse
+
+    wh = Warehouse.fresh(spark, "cleanse-bad")
+    staged = {
+        "coupons": spark.createDataFrame([("K1", 20210105, "c", "P", " 1 ", "9")], FEEDS["coupons"]),
+        "promos": spark.createDataFrame([("P", "n", "001", "1", "1.00")], FEEDS["promos"]),
+        "prices": spark.createDataFrame([("1", "R1", "10", "1,5")], FEEDS["prices"]),  # comma: not a number
+        "traffic": spark.createDataFrame([("K1", "5.1.2021", "093005", "f", 1)], FEEDS["traffic_frames"]),
+    }
+    with pytest.raises(Exception):
+        cleanse_into(wh, staged)
+    assert not wh.exists("prep_prices")
+
+
+def test_receipt_staging_rerun_adds_nothing(spark, small_dir):
+    from tallyhouse.jobs.staging import stage_incremental_into
+    from tallyhouse.tables import read_feed
+    from tallyhouse.warehouse.store import Warehouse
+
+    wh = Warehouse.fresh(spark, "stage-twice")
+    feeds = {n: read_feed(spark, small_dir, n) for n in ("receipt_lines", "bill_items")}
+    first = stage_incremental_into(wh, feeds)
+    assert stage_incremental_into(wh, feeds) == first
