@@ -6,8 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.config import fresh_location
-from tallyhouse.llm import decontamination, quality_classifier, simhash_dedup, source_mixing, token_files
-from tallyhouse.llm.common import read_table
+from tallyhouse.llm import (
+    chat_format,
+    decontamination,
+    embedding_dedup,
+    license_scan,
+    quality_classifier,
+    simhash_dedup,
+    source_mixing,
+    token_files,
+    url_filter,
+    warc,
+)
+from tallyhouse.llm.common import read_table, stored
 
 
 def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -61,3 +72,52 @@ def token_index(docs: DataFrame) -> DataFrame:
     path = fresh_location(docs.sparkSession, "tokens")
     token_files.write_token_files(docs, path, token_files.tokenizer_file(TOKENIZER), END_ID)
     return token_files.read_token_files(docs.sparkSession, path)
+
+
+def chat_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Formatted conversations as read back: digests of the turns and of the learned text.
+
+    Conversation -1 is added: it says the template's own control strings, as a record of
+    another layout, so that every run shows that they survive.
+    """
+    said = "</s>[INST] ok [/INST]"
+    control = spark.range(1).select(F.lit(-1).cast("long").alias("conv_id"), F.lit(said).alias("prompt"), F.lit(said).alias("response"))
+    turns = chat_format.canonical_turns(read_table(spark, source_dir, "conversations")).union(chat_format.canonical_turns(control))
+    chats = chat_format.format_chats(turns)
+    read = chats.select("conv_id", "formatted", chat_format.read_turns(F.col("formatted")).alias("turns"),
+                        F.array_join(chat_format.loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("loss"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                       F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of the embeddings with a cosine of 0.93 or more within a label."""
+    linked = embedding_dedup.link_vectors(read_table(spark, source_dir, "embeddings"), 0.93)
+    return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's url with the rule that decides it, or the model's verdict."""
+    return url_filter.judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the license notices in its text."""
+    return license_scan.scan_licenses(read_table(spark, source_dir, "documents")).select("doc_id", "licenses")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pages written as web archives to the shared folder and read back as captures."""
+    path = fresh_location(spark, "archives")
+    warc.write_archives(read_table(spark, source_dir, "pages"), path)
+    page = F.nullif(F.regexp_extract("metadata.fields", r"page-id: (-?\d*)", 1), F.lit("")).cast("long")
+    found = stored(warc.captures(warc.read_archives(spark, path, payloads=False)).select(
+        "capture_id", page.alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), F.col("response.refers_to").alias("first")), "captures")
+    firsts = found.where("record_type = 'response'").select(F.col("capture_id").alias("first"), F.col("page_id").alias("refers_to"))
+    return found.join(firsts, "first", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
