@@ -53,3 +53,12 @@ def with_running_total(df: DataFrame, order: list[Column], amount: Column, name:
     within = Window.partitionBy("range at hand").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("range start") + F.coalesce(F.sum(name).over(within), F.lit(0))
     return ranged.join(F.broadcast(starts), "range at hand").select(*(F.col(f"`{c}`") for c in df.columns), total.alias(name))
+
+
+def first_rows(df: DataFrame, order: list[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows in ``order``.
+
+    A few tasks choose their own first rows, so what meets in the end has a fixed bound
+    however many partitions ``df`` has.
+    """
+    return df.repartition(16).orderBy(*order).limit(count)

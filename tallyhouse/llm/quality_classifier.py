@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.common import first_rows
+
 SAMPLE_ROWS = 20_000  # labelled texts that a model is fitted on at most
 BINS = 64
 DEPTH = 4
@@ -116,7 +118,7 @@ def train(docs: DataFrame, labels: DataFrame, most_rows: int = SAMPLE_ROWS) -> T
     rerun learns the same. Rows without id or label are left out.
     """
     known = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("double").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
+    chosen = first_rows(known, [F.xxhash64("doc_id"), "doc_id", "label"], most_rows)
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

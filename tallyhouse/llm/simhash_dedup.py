@@ -20,7 +20,7 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -204,10 +204,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -
     It is the one with the smallest ``doc_id``; rows without an id come last, and of
     repeated rows one stays.
     """
-    at = "row at hand"  # a name with blanks cannot clash with a column of the table
-    marked = docs.withColumns({at: F.monotonically_increasing_id(), f"{at} print": fingerprint_column(F.col("text"), shingle)})
-    marked = stored(marked, "simhash-documents")
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(at).alias("row"))
-    firsts = stored(marked.groupBy(F.col(f"{at} print").alias("fingerprint")).agg(F.min(rank).alias("first")), "print-firsts")
-    keepers = group_fingerprints(firsts, max_bits).select(F.col("component.row").alias(at)).distinct()
-    return marked.join(keepers, at, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       F.coalesce("doc_id", F.lit(-1)).alias("id"), F.xxhash64(F.col("doc_id").isNull(), "text").alias("body"))
+    prints = stored(rows.select("id", "body", F.col("row.doc_id").isNull().alias("unnamed"),
+                                fingerprint_column(F.col("row.text"), shingle).alias("fingerprint")), "simhash")
+    firsts = stored(prints.groupBy("fingerprint").agg(F.min(F.struct("unnamed", "id", "body")).alias("first")), "print-firsts")
+    keepers = group_fingerprints(firsts, max_bits).select("component.id", "component.body").distinct()
+    repeats = Window.partitionBy("id", "body").orderBy("id")
+    return (rows.join(keepers, ["id", "body"], "left_semi").withColumn("repeat", F.row_number().over(repeats))
+            .where("repeat = 1").select("row.*"))

@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import blank_word_count, stored, with_running_total
@@ -151,9 +151,9 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], most_copies: float = 3)
 
 def mix(docs: DataFrame, weights: Sequence[float], most_copies: float = 3) -> DataFrame:
     """The mixed documents: each row of ``docs`` as often as the plan takes it."""
-    at = "row at hand"
-    marked = stored(docs.withColumns({at: F.monotonically_increasing_id(), f"{at} size": blank_word_count(F.col("text"))}), "mixing-documents")
-    sized = marked.select(F.col(f"`{at}`").alias("key"), "source", F.col(f"`{at} size`").alias("size"))
-    copies = planned_copies(sized, weights, most_copies).where("copies > 0").select(F.col("key").alias(at), F.col("copies").alias(f"{at} copies"))
-    taken = marked.join(copies, at).withColumn(f"{at} copy", F.explode(F.sequence(F.lit(1), F.col(f"`{at} copies`"))))
-    return taken.select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64("doc_id", "source", "text").alias("key"))
+    sized = stored(rows.select("key", "row.source", blank_word_count(F.col("row.text")).alias("size")), "document-sizes")
+    plan = planned_copies(sized, weights, most_copies).groupBy("key").agg(F.array_sort(F.collect_list("copies")).alias("copies"))
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))  # repeated rows get one entry of the plan each
+    planned = rows.join(plan, "key").withColumn("copies", F.element_at("copies", repeat)).where("copies > 0")
+    return planned.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")
