@@ -33,6 +33,11 @@ REPORT_MODULES = (planning, stores, cleansing, quality, marts, loads, staging)
 # Remote feeds read in parallel date ranges over JDBC, with the column that splits them.
 JDBC_RANGES = {"plans": "date", "pos_sales": "date"}
 
+# Visitor readings keep their day as text; the day of the month splits them, and a last
+# query takes every other row.
+JDBC_PARTS = {"traffic_frames": [*(f"date LIKE '{d:02d}.%'" + (f" OR date LIKE '{d}.%'" if d < 10 else "") for d in range(1, 32)),
+                                 "date IS NULL OR NOT (" + " OR ".join(f"date LIKE '{d:02d}.%' OR date LIKE '{d}.%'" for d in range(1, 32)) + ")"]}
+
 
 def _remote_reader(args, name: str):
     if args.jdbc_url:
@@ -42,7 +47,7 @@ def _remote_reader(args, name: str):
 
         def read(spark):
             if column is None:
-                return read_jdbc(spark, args.jdbc_url, name, FEEDS[name], properties=props)
+                return read_jdbc(spark, args.jdbc_url, name, FEEDS[name], properties=props, predicates=JDBC_PARTS.get(name))
             return read_jdbc(spark, args.jdbc_url, name, FEEDS[name], column, args.jdbc_lower,
                              args.jdbc_upper, args.jdbc_partitions, props)
         return read

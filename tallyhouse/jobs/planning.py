@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.config import checkpointed
 from tallyhouse.functions import in_months, months_between
 from tallyhouse.jobs.sql_helpers import dec_sql, ratio_sql
 from tallyhouse.operators.lookups import lookup
@@ -57,8 +58,8 @@ def union_monthly_marts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _report_inputs(spark, source_dir, month):
     f = Feeds(spark, source_dir)
-    mart = planning.plan_fact(f.pos_sales, f.plans, f.products, [month])
-    return mart, f
+    # The reports read the mart several times; it is small next to the sales behind it.
+    return checkpointed(planning.plan_fact(f.pos_sales, f.plans, f.products, [month])), f
 
 
 def plan_fact_daily(spark: SparkSession, source_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -89,9 +90,9 @@ def plan_fact_dashboard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def plan_fact_region_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Plan against actual per month, region and product direction over every sales month."""
+    """Plan against actual per month, region and product direction over every month sold or planned in."""
     f = Feeds(spark, source_dir)
-    return planning.plan_fact_by_direction(planning.plan_fact(f.pos_sales, f.plans, f.products, SALES_MONTHS))
+    return planning.plan_fact_by_direction(planning.plan_fact(f.pos_sales, f.plans, f.products))
 
 
 def dictionary_lookup_composite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +124,12 @@ def _month_filter(c: str, months: list[str]) -> str:
     return "(" + " OR ".join(parts) + ")"
 
 
-def _mart_sql(months: list[str]) -> str:
-    cond = _month_filter("date", months)
+def _mart_sql(months: list[str] | None = None) -> str:
+    """The mart of some months, or of all dated rows."""
+    cond = _month_filter("date", months) if months else "date IS NOT NULL"
     return f"""
 WITH s AS (SELECT s.*, p.matdirec FROM pos_sales s LEFT JOIN products p ON s.material = p.material
-           WHERE {_month_filter('s.date', months)}),
+           WHERE {_month_filter('s.date', months) if months else 's.date IS NOT NULL'}),
 a AS (SELECT date, region, matdirec, distr_chan, SUM(quantity) AS q FROM s GROUP BY ALL),
 pl AS (SELECT date, region, matdirec, distr_chan, SUM(quantity) AS q FROM plans WHERE {cond} GROUP BY ALL),
 tot AS (SELECT strftime(date, '%Y-%m') AS m, region, material, SUM(quantity) AS q FROM s GROUP BY ALL),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.config import checkpointed
 from tallyhouse.functions import dotted_to_date
 from tallyhouse.jobs.sql_helpers import dotted_sql
 from tallyhouse.operators import quality
@@ -55,15 +56,20 @@ def check_min_rows(spark: SparkSession, source_dir: str, minimum: int = 1) -> Da
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """NULL counts of the columns each table requires."""
+    """NULL counts of the columns each table requires; raises after reporting when one has any."""
     f = Feeds(spark, source_dir)
-    return quality.null_counts({n: (getattr(f, n), cols) for n, cols in REQUIRED_COLUMNS.items()})
+    counts = quality.null_counts({n: (getattr(f, n), cols) for n, cols in REQUIRED_COLUMNS.items()})
+    report = counts.collect()  # one row per required column
+    quality.require_filled(report)
+    return spark.createDataFrame(report, counts.schema)
 
 
 def check_unique_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Key values occurring more than once in the keyed and keyless dictionaries."""
+    """Key values occurring more than once in the dictionaries; raises when a keyed one has any."""
     f = Feeds(spark, source_dir)
-    return quality.duplicate_keys({n: (getattr(f, n), keys) for n, keys in DICTIONARY_KEYS.items()})
+    found = checkpointed(quality.duplicate_keys({n: (getattr(f, n), keys) for n, keys in DICTIONARY_KEYS.items()}))
+    quality.require_unique(found, UNIQUE_REQUIRED)
+    return found
 
 
 def check_value_fits(spark: SparkSession, source_dir: str) -> DataFrame:

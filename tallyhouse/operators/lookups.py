@@ -5,8 +5,9 @@ non-NULL attribute wins, which settles duplicates deterministically); one whose
 are unique by its load checks is joined as it is. Dictionaries whose size is fixed by
 the business (regions, channels, shops) are broadcast; a dictionary that grows with
 the data is left to Spark's size-based join choice, which broadcasts it only under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides (adaptive
-execution splits a skewed side, such as many rows with a NULL key).
+``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides. A reduced
+dictionary is stored first: adaptive execution splits a skewed side, such as many rows
+with a NULL key, only where both sides come straight from a shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.config import checkpointed
+
 
 def dictionary(dim: DataFrame, keys: list[str], attrs: list[str], fixed_size: bool = False) -> DataFrame:
     """One row per non-NULL key with the smallest non-NULL value of each attribute.
@@ -54,6 +57,8 @@ def lookup(
     )
     if fixed_size:
         renamed = F.broadcast(renamed)
+    elif not unique:
+        renamed = checkpointed(renamed)
     cond = None
     for i, left in enumerate(on):
         c = df[left] == renamed[f"__key{i}"]

@@ -40,6 +40,20 @@ def require_passed(report: list[Row], what: str = "row-count gate") -> list[Row]
     return report
 
 
+def require_filled(report: list[Row]) -> None:
+    """Raises when a required column of the NULL report holds NULLs."""
+    broken = [f"{r['table_name']}.{r['column_name']}" for r in report if r["nulls"]]
+    if broken:
+        raise QualityError(f"NULL in required columns {broken}")
+
+
+def require_unique(duplicates: DataFrame, tables: tuple[str, ...]) -> None:
+    """Raises when the duplicate report names a key of one of the tables."""
+    found = duplicates.where(F.col("table_name").isin(*tables)).first()
+    if found:
+        raise QualityError(f"{found['table_name']}: key {found['key_value']!r} occurs {found['occurrences']} times")
+
+
 def null_counts(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     """One row per (table_name, column_name): rows where the required column is NULL."""
     frames = []

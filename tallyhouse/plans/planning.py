@@ -37,9 +37,13 @@ def sales_with_direction(sales: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(sales, products, {"material": "material"}, {"matdirec": "matdirec"}, unique=True)
 
 
+def _dated(df: DataFrame, months: list[str] | None) -> DataFrame:
+    """Rows of the months, or every row with a date."""
+    return df.where(in_months("date", months) if months else F.col("date").isNotNull())
+
+
 def _sales_by_material(sales: DataFrame, months: list[str] | None) -> DataFrame:
-    if months:
-        sales = sales.where(in_months("date", months))
+    sales = _dated(sales, months) if months else sales
     return (sales.groupBy("date", "region", "material", "distr_chan")
             .agg(F.sum("quantity").alias("quantity")))
 
@@ -55,7 +59,7 @@ def actual_daily(sales: DataFrame, products: DataFrame, months: list[str],
 
 def plan_daily(plans: DataFrame, months: list[str]) -> DataFrame:
     """Planned quantity per (date, region, matdirec, distr_chan) in the months."""
-    return (plans.where(in_months("date", months)).groupBy(*MART_KEYS)
+    return (_dated(plans, months).groupBy(*MART_KEYS)
             .agg(F.sum("quantity").cast("bigint").alias("plan_quantity")))
 
 
@@ -78,13 +82,13 @@ def top_product_per_region(sales: DataFrame, months: list[str] | None = None,
             .where(F.col("__rank") == 1).drop("__rank"))
 
 
-def plan_fact(sales: DataFrame, plans: DataFrame, products: DataFrame, months: list[str]) -> DataFrame:
-    """The plan-fact mart for the months, each month with its own best sellers.
+def plan_fact(sales: DataFrame, plans: DataFrame, products: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """The plan-fact mart for the months (default: all), each month with its own best sellers.
 
     One row per (date, region, direction, channel) found in sales or plan; a missing
     side counts 0; ``percent_complete`` is exact to two places and 0 when the plan is 0.
     """
-    by_material = _sales_by_material(sales, months)
+    by_material = _sales_by_material(_dated(sales, months), None)
     actual = actual_daily(sales, products, months, _by_material=by_material)
     plan = plan_daily(plans, months)
     top = (top_product_per_region(sales, months, _by_material=by_material)

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import month_keys
 from tallyhouse.jobs.cleansing import cleanse_into
@@ -37,10 +38,6 @@ REMOTE_FEEDS = ("channels", "plans", "pos_sales", "traffic_frames")
 REMOTE_STAGING = {**{name: FEEDS[name] for name in REMOTE_FEEDS}, "traffic_frames": STG_TRAFFIC}
 
 
-# Registry files after which a run folds the registry into a new generation.
-REGISTRY_FILES_BEFORE_COMPACTION = 200
-
-
 @dataclass
 class RefreshSources:
     """Where the feeds come from: CSV paths and remote-database readers.
@@ -59,6 +56,14 @@ def _staged(wh: Warehouse, feed: str) -> DataFrame:
     return wh.read(f"stg_{feed}")
 
 
+def _after_mark(wh: Warehouse, fact: str, lines: DataFrame) -> DataFrame:
+    """Staged lines after the fact's cursor, compared as stored so that the scan skips the rest."""
+    mark = wh.cursor(FACTS[fact].name)
+    if mark is None or mark.last_load_value is None:
+        return lines
+    return lines.where(F.col("day") > int(mark.last_load_value.replace("-", "")))
+
+
 def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSources,
                       min_mart_rows: int = MIN_MART_ROWS,
                       on_step: Callable[[str], None] | None = None) -> DataFrame:
@@ -102,7 +107,7 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
     step("dimensions")
 
     # 6. Facts, incrementally after their cursors.
-    receipts = cleansing.prep_receipts(wh.read("stg_receipt_lines_delta"))
+    receipts = cleansing.prep_receipts(_after_mark(wh, "receipts", wh.read("stg_receipt_lines_delta")))
     fact_inputs = {
         "sales": _staged(wh, "pos_sales"),
         "plan": _staged(wh, "plans"),
@@ -139,7 +144,7 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
         written[f"serving_{name}"] = rows
     step("serving")
 
-    # Keep the registry read at start-up small: fold it into one file now and then.
-    wh.compact(min_files=REGISTRY_FILES_BEFORE_COMPACTION)
+    # Keep the registry read at start-up small.
+    wh.compact()
 
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows bigint")

@@ -11,6 +11,9 @@ afterwards (receipt lines never meet coupons or traffic row by row):
 * visitors per (day, store).
 
 Store names come from a fixed-size dictionary and are broadcast.
+
+The reports read raw feeds (days as numbers or dotted text) and the warehouse's typed
+facts alike; a period is always stated on the stored column.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhouse.config import checkpointed
 from tallyhouse.functions import (
     cents,
+    day_as_date,
     dotted_to_date,
     month_bounds,
     month_key,
@@ -61,7 +66,7 @@ def receipts_daily(lines: DataFrame, first: int | None = None, last: int | None
     if with_tax:
         aggs.append(F.sum(text_to_decimal("tax", 17, 2)).cast("decimal(17,2)").alias("tax_amount"))
     out = lines.groupBy(*keys).agg(*aggs)
-    return out.select(yyyymmdd_to_date("day").alias("date"), *[c for c in out.columns if c != "day"])
+    return out.select(day_as_date(out, "day").alias("date"), *[c for c in out.columns if c != "day"])
 
 
 def approx_receipts_daily(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -95,10 +100,12 @@ def coupon_discounts(coupons: DataFrame, promos: DataFrame, keys: list,
     ``promo_items_count``; otherwise only groups with a known discount remain.
     """
     if date_from is not None:
-        # Stated on the stored YYYYMMDD number so that the scan skips other days.
-        last = date_to - dt.timedelta(days=1)
-        coupons = coupons.where(F.col("coupon_date").between(_yyyymmdd(date_from), _yyyymmdd(last)))
-    c = coupons.select("store_code", "promo_id", yyyymmdd_to_date("coupon_date").alias("date"))
+        # Stated on the stored column so that the scan skips other days.
+        days = [date_from, date_to - dt.timedelta(days=1)]
+        if not isinstance(coupons.schema["coupon_date"].dataType, T.DateType):
+            days = [_yyyymmdd(day) for day in days]
+        coupons = coupons.where(F.col("coupon_date").between(*days))
+    c = coupons.select("store_code", "promo_id", day_as_date(coupons, "coupon_date").alias("date"))
     counted = c.groupBy(*keys, "promo_id").agg(F.count(F.lit(1)).alias("__n"))
     valued = counted.join(promo_values(promos), "promo_id", "left" if with_items else "inner")
     if not with_items:
@@ -120,10 +127,15 @@ def daily_discounts(coupons: DataFrame, promos: DataFrame) -> DataFrame:
     return d.select("date", "store_code", F.col("discount_amount").alias("daily_discounts"))
 
 
+def _visits(traffic: DataFrame) -> DataFrame:
+    typed = isinstance(traffic.schema["date"].dataType, T.DateType)
+    date = F.col("date") if typed else dotted_to_date("date").alias("date")
+    return traffic.select(F.col("plant").alias("store_code"), date, "quantity")
+
+
 def daily_traffic(traffic: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Visitors per (store_code, date); NULL when every reading of the day is NULL."""
-    t = traffic.select(F.col("plant").alias("store_code"), dotted_to_date("date").alias("date"),
-                       "quantity")
+    t = _visits(traffic)
     if date_from is not None:
         t = t.where((F.col("date") >= F.lit(date_from)) & (F.col("date") < F.lit(date_to)))
     return t.groupBy("store_code", "date").agg(F.sum("quantity").cast("bigint").alias("traffic_count"))
@@ -141,6 +153,13 @@ def _period(first: int, last: int):
     return start, end
 
 
+def _day_span(receipts: DataFrame) -> tuple[dt.date, dt.date]:
+    """First day of the receipts and the day after their last one."""
+    first, last = receipts.agg(F.min("date"), F.max("date")).first()
+    last = last or dt.date(1970, 1, 1)
+    return first or last, last + dt.timedelta(days=1)
+
+
 def finance_daily(lines: DataFrame, coupons: DataFrame, promos: DataFrame, traffic: DataFrame,
                   shops: DataFrame, first: int, last: int) -> DataFrame:
     """Daily finance per store for stored months ``first``..``last`` (``YYYYMM``).
@@ -151,10 +170,7 @@ def finance_daily(lines: DataFrame, coupons: DataFrame, promos: DataFrame, traff
     # The per-day receipts are small; computing them once gives the exact span of days
     # to read coupons and visitors for, so neither is scanned over its whole history.
     receipts = checkpointed(receipts_daily(lines, first, last))
-    lo, hi = receipts.agg(F.min("date"), F.max("date")).first()
-    if lo is None:
-        lo = hi = dt.date(1970, 1, 1)
-    end = hi + dt.timedelta(days=1)
+    lo, end = _day_span(receipts)
     disc = coupon_discounts(coupons, promos, ["date", "store_code"], lo, end)
     visits = daily_traffic(traffic, lo, end)
     out = (receipts.join(disc, ["date", "store_code"], "left")
@@ -173,8 +189,8 @@ def finance_daily(lines: DataFrame, coupons: DataFrame, promos: DataFrame, traff
 
 def shop_daily(lines: DataFrame, traffic: DataFrame, shops: DataFrame, first: int, last: int) -> DataFrame:
     """Daily store activity grouped by the stored month, for stored months ``first``..``last``."""
-    receipts = receipts_daily(lines, first, last, by_stored_month=True, with_tax=False)
-    out = receipts.join(daily_traffic(traffic), ["store_code", "date"], "left")
+    receipts = checkpointed(receipts_daily(lines, first, last, by_stored_month=True, with_tax=False))
+    out = receipts.join(daily_traffic(traffic, *_day_span(receipts)), ["store_code", "date"], "left")
     out = with_store_names(out, shops)
     return out.select("date", "month", "store_code", "store_name", "checks_count", "items_sold",
                       "revenue", zero_fill("traffic_count").cast("bigint").alias("traffic_count"))
@@ -202,7 +218,7 @@ def _metrics(lines: DataFrame, coupons: DataFrame, promos: DataFrame, traffic: D
     keys = (["month"] if per_month else []) + ["store_code"]
     c_keys = ([month_key("date").alias("month")] if per_month else []) + ["store_code"]
     disc = coupon_discounts(coupons, promos, c_keys, start, end, with_items=True)
-    t = traffic.select(F.col("plant").alias("store_code"), dotted_to_date("date").alias("date"), "quantity")
+    t = _visits(traffic)
     if start is not None:
         t = t.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
     visits = t.groupBy(*c_keys).agg(F.sum("quantity").cast("bigint").alias("traffic_count"))

@@ -17,18 +17,23 @@ Upsert semantics (delete, then insert; not a merge):
 
 Only months that hold a matched key are rewritten; the batch itself lands in new
 folders next to the untouched months.
+
+Loads of one table may overlap. A load that finds the table switched by another one is
+run again on the new state, so each takes effect exactly once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions import in_months, month_keys
-from tallyhouse.warehouse.store import Entry, Partitioning, TableState, Warehouse
+from tallyhouse.warehouse.store import Entry, Partitioning, TableChanged, TableState, Warehouse
 
 # Starting cursor for date columns; other types start with every non-NULL value.
 INITIAL_DATE_CURSOR = "1900-01-01"
@@ -68,6 +73,24 @@ def _write_checked(wh: Warehouse, table: str, df: DataFrame, partitioning: Parti
     return entries
 
 
+def switched(wh: Warehouse, switch: Callable):
+    """Result of ``switch``, repeated on the table's new state while other writers come first."""
+    while True:
+        try:
+            return switch()
+        except TableChanged:
+            wh.reload()
+
+
+def overlapping(load: Callable) -> Callable:
+    """A load whose new rows depend on the old ones: it runs again as a whole."""
+    @wraps(load)
+    def run(wh: Warehouse, *args, **kwargs):
+        return switched(wh, lambda: load(wh, *args, **kwargs))
+
+    return run
+
+
 def full_load(wh: Warehouse, table: str, source: DataFrame, truncate: bool = True,
               partitioning: Partitioning | None = None, required: list[str] | None = None,
               sort_by: list[str] | None = None) -> LoadResult:
@@ -75,14 +98,15 @@ def full_load(wh: Warehouse, table: str, source: DataFrame, truncate: bool = Tru
 
     Replacing with an empty source empties the table, as a truncate-and-insert does.
     """
-    prev = wh.state(table)
     entries = _write_checked(wh, table, source, partitioning, required, sort_by)
-    inserted = sum(e.rows for e in entries)
-    if prev is not None and not truncate:
-        entries = list(prev.entries) + entries
-    schema = prev.schema if prev is not None and not truncate else source.schema
-    st = wh.commit(table, schema, entries, partitioning is not None, prev)
-    return LoadResult(table, "loaded", inserted=inserted, rows=st.rows)
+
+    def switch() -> TableState:
+        prev = None if truncate else wh.state(table)
+        schema, kept = (prev.schema, list(prev.entries)) if prev is not None else (source.schema, [])
+        return wh.commit(table, schema, kept + entries, partitioning is not None, wh.state(table))
+
+    st = switched(wh, switch)
+    return LoadResult(table, "loaded", inserted=sum(e.rows for e in entries), rows=st.rows)
 
 
 def partition_load(wh: Warehouse, table: str, source: DataFrame, year_month: str,
@@ -96,20 +120,21 @@ def partition_load(wh: Warehouse, table: str, source: DataFrame, year_month: str
     if prev is None:
         raise LoadError(f"{table}: target table does not exist")
     inside = in_months(date_col, [year_month])
-    obs = Observation() if validate else None
-    exprs = [F.count_if(~inside | F.col(date_col).isNull()).alias("outside")] if validate else None
-    src = source.observe(obs, *exprs) if validate else source
-    entries = wh.write_folder(table, src.where(inside), partitioning)
-    outside = int(obs.get["outside"]) if validate else 0
+    # The month's filter reaches the scan; rows outside are counted on the date alone.
+    entries = wh.write_folder(table, source.where(inside), partitioning)
+    outside = source.where(~inside | F.col(date_col).isNull()).count() if validate else 0
     inserted = sum(e.rows for e in entries)
     if inserted == 0:
         return LoadResult(table, "no data", rows=prev.rows, rows_outside=outside)
     key = str(month_keys([year_month])[0])
-    kept = [e for e in prev.entries if e.part != key]
-    st = wh.commit(table, prev.schema, kept + entries, True, prev)
-    return LoadResult(table, "loaded", inserted=inserted,
-                      deleted=sum(e.rows for e in prev.entries if e.part == key),
-                      rows=st.rows, rows_outside=outside)
+
+    def switch() -> tuple[TableState, int]:
+        prev = wh.state(table)
+        kept = [e for e in prev.entries if e.part != key]
+        return wh.commit(table, prev.schema, kept + entries, True, prev), prev.rows - sum(e.rows for e in kept)
+
+    st, deleted = switched(wh, switch)
+    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, rows=st.rows, rows_outside=outside)
 
 
 def _cursor_literal(value: str, dtype: T.DataType):
@@ -130,6 +155,7 @@ def cursor_batch(wh: Warehouse, table: str, source: DataFrame, cursor_col: str |
     return source.where(F.col(cursor_col) > _cursor_literal(value, dtype))
 
 
+@overlapping
 def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
            partitioning: Partitioning | None = None, cursor_col: str | None = None,
            truncate_first: bool = False, required: list[str] | None = None,
@@ -232,7 +258,6 @@ def replace_partitions(wh: Warehouse, table: str, source: DataFrame, parts: list
     Returns rows per replaced partition. With ``minimum_rows`` every listed partition
     must reach it, or the table is left as it was.
     """
-    prev = wh.state(table)
     entries = wh.write_folder(table, source, partitioning)
     wanted = {None if p is None else str(p) for p in parts}
     stray = {e.part for e in entries} - wanted
@@ -242,9 +267,13 @@ def replace_partitions(wh: Warehouse, table: str, source: DataFrame, parts: list
     short = {p: n for p, n in counts.items() if n < minimum_rows}
     if short:
         raise LoadError(f"{table}: partitions below {minimum_rows} rows: {short}")
-    kept = [e for e in prev.entries if e.part not in wanted] if prev is not None else []
-    schema = prev.schema if prev is not None else source.schema
-    wh.commit(table, schema, kept + entries, True, prev)
+
+    def switch() -> TableState:
+        prev = wh.state(table)
+        kept = [e for e in prev.entries if e.part not in wanted] if prev is not None else []
+        return wh.commit(table, prev.schema if prev is not None else source.schema, kept + entries, True, prev)
+
+    switched(wh, switch)
     return counts
 
 

@@ -13,12 +13,17 @@ the same append as its folders. So:
 * the switch is one small append, after the data is written, and data and cursor
   change together: a cursor never runs ahead of its data.
 
-The registry is written in generations (``_registry/gen=<n>``). Readers read only the
-newest generation; :meth:`Warehouse.compact` starts a new one whose first file holds
-the current state, so the files read stay few however long the warehouse runs.
+The registry is written in generations (``_registry/gen=<n>``). Readers read the two
+newest ones; :meth:`Warehouse.compact` starts a new one whose first file holds the
+current state, so the files read stay few however long the warehouse runs. A writer that
+has not noticed the newest generation yet still appends where readers look.
 
-One writer per table is assumed. Old folders are kept; removing them is left to the
-operator of the warehouse, who knows which versions readers still use.
+Several writers may work at once. A version number is claimed by creating its file under
+``_claims`` exclusively, so only one of two writers that began from the same state can
+switch the table; the other gets :class:`TableChanged` and starts again from the new state.
+
+Old folders are kept; removing them is left to the operator of the warehouse, who knows
+which versions readers still use.
 """
 
 from __future__ import annotations
@@ -26,10 +31,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+import threading
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +49,17 @@ from tallyhouse.schemas import LOAD_CURSORS
 PART_COLUMN = "part_month"
 DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# Seconds after which a claimed version that nobody registered counts as given up.
+CLAIM_TIMEOUT = 60.0
+# Writers in one process claim one after the other: local file systems check for a file
+# and create it in two steps.
+_CLAIMING = threading.Lock()
+
+
+class TableChanged(RuntimeError):
+    """Another writer switched the table since this load began."""
+
+
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("kind", T.StringType()),            # 'entry' (a folder) or 'cursor'
@@ -149,11 +168,17 @@ class Warehouse:
             return None
         self._generation = max(generations)
         self._appended = generations.count(self._generation)
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._generation_path(self._generation))
+        read = sorted(set(generations))[-2:]
+        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(*[self._generation_path(g) for g in read])
 
     def _latest_rows(self, log: DataFrame) -> DataFrame:
+        """The rows of each table's newest version; a row found in two generations counts once."""
         latest = log.groupBy("table_name", "kind").agg(F.max("version").alias("version"))
-        return log.join(latest, ["table_name", "kind", "version"])
+        return log.join(latest, ["table_name", "kind", "version"]).select(*REGISTRY_SCHEMA.fieldNames()).distinct()
+
+    def reload(self) -> None:
+        """Forgets the state read so far, so that other writers' changes are seen."""
+        self._states = self._cursors = None
 
     def _load_registry(self) -> None:
         log = self._read_registry()
@@ -177,21 +202,45 @@ class Warehouse:
 
         Does nothing while the current generation has fewer than ``min_files`` files.
         The new generation's single file names every table's current folders and load
-        state; earlier generations are left in place and no longer read.
+        state. It appears in one step; what a stopped run leaves of it is never read and
+        does not hinder the next one.
         """
-        if self._states is None:
-            self._load_registry()
-        if self._appended < max(min_files, 1):
+        current = self._read_registry()
+        if current is None or self._appended < max(min_files, 1):
             return False
-        current = self._read_registry_generation(self._generation)
-        (self._latest_rows(current).select(*REGISTRY_SCHEMA.fieldNames()).coalesce(1)
-         .write.mode("errorifexists").parquet(self._generation_path(self._generation + 1)))
+        (self._latest_rows(current).coalesce(1)
+         .write.mode("append").parquet(self._generation_path(self._generation + 1)))
         self._generation += 1
         self._appended = 1
         return True
 
-    def _read_registry_generation(self, generation: int) -> DataFrame:
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self._generation_path(generation))
+    def _claim(self, table: str, version: int) -> bool:
+        """Reserves a version of a table; False when another writer has it."""
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_claims/{table}/{version}")
+        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        with _CLAIMING:
+            try:
+                files.create(path, False).close()
+            except Py4JJavaError as exc:
+                if "FileAlreadyExists" in exc.java_exception.getClass().getName():
+                    return False
+                raise
+        return True
+
+    def _next_version(self, table: str, previous: TableState | None) -> int:
+        """Claims the version after ``previous``, or raises when the table has moved on."""
+        version = (previous.version if previous else 0) + 1
+        while not self._claim(table, version):
+            given_up = time.monotonic() + CLAIM_TIMEOUT
+            while time.monotonic() < given_up:
+                self.reload()
+                current = self.state(table)
+                if current is not None and current.version >= version:
+                    raise TableChanged(f"{table} was switched to version {current.version} by another writer")
+                time.sleep(0.2)
+            version += 1  # its writer stopped before it registered anything
+        return version
 
     def state(self, table: str) -> TableState | None:
         """The committed state of a table, or None when it was never created."""
@@ -209,7 +258,7 @@ class Warehouse:
         ``cursor`` — (new high-water mark, cumulative inserted rows) — is stored in the
         same append, so the data and the load state change together.
         """
-        version = (previous.version if previous else 0) + 1
+        version = self._next_version(table, previous)
         now = _now()
         schema_json = schema.json()
         rows = [(table, "entry", version, partitioned, e.part, e.location, e.rows, schema_json, None, None, None, now)
@@ -261,11 +310,10 @@ class Warehouse:
                      sort_by: list[str] | None = None) -> list[Entry]:
         """Writes ``df`` to a new folder of ``table`` and returns its entries (not yet committed).
 
-        With a partitioning the rows are split into one sub-folder per value. Rows are
-        never shuffled by the partition value alone, which would put a large month into
-        one task: without ``sort_by`` each task sorts its own rows by partition and writes
-        one file per value it holds; with ``sort_by`` a range partitioning on
-        (partition, sort keys) splits a large month over many tasks.
+        With a partitioning the rows are split into one sub-folder per value. The number
+        of files follows the size of a month, not the number of tasks: without ``sort_by``
+        rows are rebalanced by partition, where adaptive execution splits a large month;
+        with ``sort_by`` a range partitioning on (partition, sort keys) does.
         """
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
         out = df
@@ -274,9 +322,10 @@ class Warehouse:
             if sort_by:
                 out = out.repartitionByRange(PART_COLUMN, *sort_by).sortWithinPartitions(PART_COLUMN, *sort_by)
             else:
-                out = out.sortWithinPartitions(PART_COLUMN)
+                out = out.hint("rebalance", PART_COLUMN)
         elif sort_by:
-            out = out.repartitionByRange(*[F.col(c).asc_nulls_last() for c in sort_by]).sortWithinPartitions(*sort_by)
+            order = [F.col(c).asc_nulls_last() for c in sort_by]
+            out = out.repartitionByRange(*order).sortWithinPartitions(*order)
         # Metrics are observed in the writing stage itself, so a retried task counts once.
         if observe is not None:
             out = out.observe(observe, *exprs)
@@ -287,8 +336,10 @@ class Warehouse:
         out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
         try:
             counts = (self.spark.read.parquet(folder).groupBy(PART_COLUMN).count().collect())
-        except AnalysisException:
-            return []  # nothing was written: the input had no rows
+        except AnalysisException as exc:
+            if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return []  # nothing was written: the input had no rows
+            raise
         entries = []
         for r in counts:
             value = r[PART_COLUMN]
