@@ -232,7 +232,7 @@ SELECT '2021-03' AS month,
 FROM pos_sales"""
 
 PLAN_FACT_REGION_MONTH_SQL = f"""
-WITH m AS ({_mart_sql(SALES_MONTHS)})
+WITH m AS ({_mart_sql()})
 SELECT CAST(year(date) * 100 + month(date) AS INTEGER) AS month, region_code, matdirec,
        CAST(SUM(plan_quantity) AS BIGINT) AS plan_quantity, CAST(SUM(fact_quantity) AS BIGINT) AS fact_quantity,
        {ratio_sql('100 * SUM(fact_quantity)', 'SUM(plan_quantity)')} AS percent_complete

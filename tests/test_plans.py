@@ -2,10 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from tallyhouse.functions import in_months
 from tallyhouse.jobs import cleansing, planning, quality, stores
+from tallyhouse.plans.stores import receipts_daily
+from tallyhouse.tables import read_feed
 
 
 def plan_text(df) -> str:
@@ -43,10 +47,12 @@ def test_best_seller_window_is_limited_before_the_shuffle(spark, sf_dir):
 
 
 def test_store_reports_push_stored_month_and_coupon_days(spark, sf_dir):
-    daily = plan_text(stores.shop_daily(spark, sf_dir))
+    # Store activity sums its receipts first, then reads visitors only over their days.
+    daily = plan_text(receipts_daily(read_feed(spark, sf_dir, "receipt_lines"), 202101, 202102, by_stored_month=True))
     assert "GreaterThanOrEqual(month,202101)" in daily and "LessThanOrEqual(month,202102)" in daily
     # Finance reads coupons only over the days its receipts span.
     assert "GreaterThanOrEqual(coupon_date," in plan_text(stores.finance_daily(spark, sf_dir))
+    assert re.search(r"Filter .*date.* >= ", plan_text(stores.shop_daily(spark, sf_dir)))
     metrics = plan_text(stores.shop_metrics_rows(spark, sf_dir))
     assert "GreaterThanOrEqual(coupon_date,20210101)" in metrics and "LessThanOrEqual(coupon_date,20210228)" in metrics
 
@@ -65,3 +71,14 @@ def test_sales_of_the_mart_are_shuffled_once(spark, sf_dir):
     df = planning.plan_fact_rows(spark, sf_dir)
     df.collect()  # the final adaptive plan shows reused stages
     assert "ReusedExchange" in plan_text(df)
+
+
+def test_labelled_reports_read_the_sales_once(spark, sf_dir):
+    for job in (planning.plan_fact_daily, planning.plan_fact_monthly):
+        text = plan_text(job(spark, sf_dir))
+        assert "pos_sales" not in text  # the mart behind it was computed once, before
+
+
+def test_month_replacement_pushes_its_filter(spark, sf_dir):
+    month = read_feed(spark, sf_dir, "pos_sales").where(in_months("date", ["2021-03"]))
+    assert "GreaterThanOrEqual(date,2021-03-01)" in plan_text(month)

@@ -174,7 +174,7 @@ def test_upsert_with_non_null_keys_is_idempotent(wh, spark):
     assert sorted(tuple(r) for r in wh.read("t").collect() if r["key"] is not None) == once
 
 
-def test_compaction_keeps_state_and_reads_one_generation(wh, spark):
+def test_compaction_keeps_state_and_reads_two_generations(wh, spark):
     upsert(wh, "t", rows(spark, [(2, d("02-11"), "c")]), ["key"], MONTHLY)
     wh.save_cursor("t", "2021-02-11", 4)
     before = values(wh)
@@ -183,4 +183,8 @@ def test_compaction_keeps_state_and_reads_one_generation(wh, spark):
     reopened = Warehouse(spark, wh.root)
     assert sorted(r["value"] for r in reopened.read("t").collect()) == sorted(before + ["e"])
     assert reopened.cursor("t")["last_load_value"] == "2021-02-11"
-    assert len(reopened._read_registry().inputFiles()) == 2  # the snapshot and one append
+    assert wh.compact() and wh.compact()
+    upsert(wh, "t", rows(spark, [(9, d("03-02"), "f")]), ["key"], MONTHLY)
+    reopened = Warehouse(spark, wh.root)
+    assert sorted(r["value"] for r in reopened.read("t").collect()) == sorted(before + ["e", "f"])
+    assert len(reopened._read_registry().inputFiles()) == 3  # two snapshots and one append
