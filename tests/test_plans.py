@@ -52,7 +52,7 @@ def test_store_reports_push_stored_month_and_coupon_days(spark, sf_dir):
     assert "GreaterThanOrEqual(month,202101)" in daily and "LessThanOrEqual(month,202102)" in daily
     # Finance reads coupons only over the days its receipts span.
     assert "GreaterThanOrEqual(coupon_date," in plan_text(stores.finance_daily(spark, sf_dir))
-    assert re.search(r"Filter .*date.* >= ", plan_text(stores.shop_daily(spark, sf_dir)))
+    assert re.search(r"Condition : .*>= 20\d\d-", plan_text(stores.shop_daily(spark, sf_dir)))
     metrics = plan_text(stores.shop_metrics_rows(spark, sf_dir))
     assert "GreaterThanOrEqual(coupon_date,20210101)" in metrics and "LessThanOrEqual(coupon_date,20210228)" in metrics
 
