@@ -62,7 +62,7 @@ class WordTokens(dict):
         return np.array([t.id for t in self.tokenizer.model.tokenize(word)], dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".," and word[:-1].isalpha():
+        if word[-1] in ".," and word[:-1].lower().isalpha():  # some letters fold to a letter and a mark
             return self[word[:-1]] + self[word[-1]]
         if len(self) >= CACHED_WORDS:
             self.clear()

@@ -21,7 +21,7 @@ def test_every_token_is_read_directly():
 
 def test_word_by_word_equals_the_whole_text():
     whole, words = Tokenizer.from_file(TOKENIZER), tf.word_tokens(TOKENIZER)
-    texts = ["It's The end. It's, like, 42nd...", "ÉTÉ été été naïve x\ty", "<|endoftext|> a<|ENDOFTEXT|>b", "ΟΔΟΣ ß İx ǅ",
+    texts = ["It's The end. It's, like, 42nd...", "ÉTÉ été été naïve x\ty", "<|endoftext|> a<|ENDOFTEXT|>b", "ΟΔΟΣ ß İx ǅ İ.",
              "한 한국 日本語,", "\x1c a\x1fb  c", " .. ,a., 3.14 don't DON'T", "", "👩‍👩‍👧 ok", "Straße, größer."]
     for text in texts:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
