@@ -8,7 +8,7 @@ taken, so a source ends near its target and not just close to it on average.
 
 Blocks of documents are settled side by side. Each leaves at most two open documents,
 which meet in the next pass, until one block per source is left. Its open documents and a
-few of its shortest ones are the landing problem, decided by the smallest error in words.
+few others of all sizes are the landing problem, decided by the smallest error in words.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import blank_word_count, stored, with_running_total
 
 BLOCK_ROWS = 8192
-LANDING_ROWS = 10  # shortest documents kept back for the landing
+LANDING_ROWS = 14  # documents kept back for the landing
 NEAR = 1e-9
 
 
@@ -76,7 +76,7 @@ def settle(sizes: Sequence[float], chances: Sequence[float], seed: str) -> list[
     return chance
 
 
-def land(sizes: Sequence[float], chances: list[float]) -> list[float]:
+def land(sizes: Sequence[float], chances: Sequence[float]) -> Sequence[float]:
     """The open chances decided so that the fewest words are gained or lost."""
     opened = [i for i, c in enumerate(chances) if 0 < c < 1]
     own, expected = np.array([sizes[i] for i in opened]), np.array([chances[i] for i in opened])
@@ -87,14 +87,27 @@ def land(sizes: Sequence[float], chances: list[float]) -> list[float]:
     return chances
 
 
+def landing_places(sizes: np.ndarray) -> np.ndarray:
+    """Places of the documents kept back, in descending ``sizes``.
+
+    They go down from half the largest size in even ratios, so that their sums can make up
+    for a long document as well as for a few words.
+    """
+    count = min(LANDING_ROWS, len(sizes))
+    rungs, step = np.geomspace(max(sizes[0] / 2, 1), max(sizes[-1], 1), count), np.arange(count)
+    places = np.maximum.accumulate(np.searchsorted(-sizes, -rungs) - step) + step
+    return np.minimum(places, len(sizes) - count + step)
+
+
 def settler(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Settles one block of documents; ``last``: and lands those left open."""
     def settle_block(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "key"], ascending=False, ignore_index=True)
-        sizes = rows["size"].tolist()
-        chances, seed = rows["chance"].tolist(), f"{len(rows)} {sum(sizes)} {rows['key'].iloc[0]}"
-        moved = max(0, len(rows) - LANDING_ROWS) if last else len(rows)
-        chances = settle(sizes[:moved], chances[:moved], seed) + chances[moved:]
+        sizes, chances = rows["size"].to_numpy(dtype=float), rows["chance"].to_numpy(dtype=float, copy=True)
+        seed, moved = f"{len(rows)} {sizes.sum():.0f} {rows['key'].iloc[0]}", np.ones(len(rows), dtype=bool)
+        if last:
+            moved[landing_places(sizes)] = False
+        chances[moved] = settle(sizes[moved].tolist(), chances[moved].tolist(), seed)
         return rows.assign(chance=np.array(land(sizes, chances) if last else chances, dtype=float))
 
     return settle_block
