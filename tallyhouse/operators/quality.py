@@ -102,3 +102,18 @@ def cursor_extent(tables: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
     return _union([df.agg(F.count(F.lit(1)).alias("rows"), F.max(cursor).cast("string").alias("max_value"))
                    .select(F.lit(name).alias("table_name"), "rows", "max_value")
                    for name, (df, cursor) in tables.items()])
+
+
+def monthly_match(source: DataFrame, stored: DataFrame, month: Column, quantity: Column) -> DataFrame:
+    """Rows and total quantity per month of a source and its stored copy, side by side.
+
+    ``matches`` is true where both agree. Rows without a month are compared as well.
+    """
+    def totals(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("rows"), F.sum(quantity).alias("quantity")).withColumn("side", F.lit(name))
+
+    both = totals(source, "source").union(totals(stored, "loaded"))
+    sides = [F.coalesce(F.sum(F.when(F.col("side") == side, F.col(value))), F.lit(0)).cast("bigint").alias(f"{side}_{value}")
+             for value in ("rows", "quantity") for side in ("source", "loaded")]
+    equal = (F.col("source_rows") == F.col("loaded_rows")) & (F.col("source_quantity") == F.col("loaded_quantity"))
+    return both.groupBy("month").agg(*sides).withColumn("matches", equal)

@@ -22,8 +22,8 @@ Several writers may work at once. A version number is claimed by creating its fi
 ``_claims`` exclusively, so only one of two writers that began from the same state can
 switch the table; the other gets :class:`TableChanged` and starts again from the new state.
 
-Old folders are kept; removing them is left to the operator of the warehouse, who knows
-which versions readers still use.
+Loads keep old folders, which readers of earlier versions may still use;
+:mod:`tallyhouse.warehouse.upkeep` lists and removes them.
 """
 
 from __future__ import annotations
@@ -135,6 +135,7 @@ class Warehouse:
         self._cursors: dict | None = None
         self._generation = 0        # registry generation that appends go to
         self._appended = 0          # files in that generation
+        self.written: dict[str, list[str]] = {}  # folders that this object wrote, by table
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -316,6 +317,7 @@ class Warehouse:
         with ``sort_by`` a range partitioning on (partition, sort keys) does.
         """
         folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        self.written.setdefault(table, []).append(folder)
         out = df
         if partitioning is not None:
             out = out.withColumn(PART_COLUMN, partitioning(out).cast("int"))

@@ -1,0 +1,88 @@
+"""Upkeep of warehouse tables: merging small pieces, finding and removing replaced data.
+
+Neither changes what a table holds. Merging is a load like any other; removing only
+touches folders that no current table names, so a stop half-way leaves all tables readable.
+"""
+
+from __future__ import annotations
+
+import time
+from collections import Counter
+from dataclasses import dataclass
+
+from tallyhouse.warehouse.loads import overlapping
+from tallyhouse.warehouse.store import PART_COLUMN, Partitioning, Warehouse
+
+
+@dataclass(frozen=True)
+class Piece:
+    """A folder of stored rows: its path, number of data files and age in seconds."""
+
+    location: str
+    files: int
+    age: float
+
+
+@overlapping
+def merge_pieces(wh: Warehouse, table: str, partitioning: Partitioning | None = None) -> int:
+    """Writes every partition kept in several folders into one; returns how many there were.
+
+    ``partitioning`` is the table's own. Other partitions keep their folders.
+    """
+    prev = wh.state(table)
+    pieces = Counter(e.part for e in prev.entries)
+    split = [part for part, folders in pieces.items() if folders > 1]
+    if split:
+        merged = wh.write_folder(table, wh.read_state(prev, split), partitioning)
+        kept = [e for e in prev.entries if e.part not in split]
+        wh.commit(table, prev.schema, kept + merged, prev.partitioned, prev)
+    return len(split)
+
+
+def _files(wh: Warehouse, location: str):
+    path = wh.spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(wh.spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def _pieces(wh: Warehouse, folder: str) -> list[Piece]:
+    """The pieces of one written folder: its partitions, or the folder itself."""
+    path, files = _files(wh, folder)
+    if not files.exists(path):
+        return []
+    inside = list(files.listStatus(path))
+    parts = [s.getPath().getName() for s in inside if s.getPath().getName().startswith(f"{PART_COLUMN}=")]
+    if parts:
+        return [piece for part in parts for piece in _pieces(wh, f"{folder}/{part}")]
+    data = [s for s in inside if not s.getPath().getName().startswith(("_", "."))]
+    return [Piece(folder, len(data), time.time() - files.getFileStatus(path).getModificationTime() / 1000)]
+
+
+def unused_pieces(wh: Warehouse, table: str, min_age: float = 0) -> list[Piece]:
+    """Stored pieces of a table, at least ``min_age`` seconds old, that it no longer names.
+
+    The data of a load that has not finished yet is among them, so ``min_age`` should exceed
+    the longest load and the longest query on an older version.
+    """
+    path, files = _files(wh, f"{wh.root}/{table}")
+    folders = [s.getPath().getName() for s in files.listStatus(path)] if files.exists(path) else []
+    pieces = [piece for name in folders for piece in _pieces(wh, f"{wh.root}/{table}/{name}")]
+    wh.reload()  # after the listing: what a load has switched in since then is in use
+    state = wh.state(table)
+    used = {e.location for e in state.entries} if state else set()
+    return [p for p in pieces if p.location not in used and p.age >= min_age]
+
+
+def remove_replaced(wh: Warehouse, table: str, min_age: float = 0) -> int:
+    """Removes the unused pieces that ``wh`` itself has written; returns their data files.
+
+    Pieces left by other runs are only listed (:func:`unused_pieces`): whether someone
+    still reads them is for the operator of the warehouse to say.
+    """
+    unused, removed = {p.location for p in unused_pieces(wh, table, min_age)}, 0
+    for folder in wh.written.get(table, []):
+        for piece in _pieces(wh, folder):
+            if piece.location in unused:
+                path, files = _files(wh, piece.location)
+                files.delete(path, True)
+                removed += piece.files
+    return removed

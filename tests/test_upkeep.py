@@ -1,0 +1,44 @@
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse.jobs import warehouse_reports
+from tallyhouse.operators.quality import QualityError, monthly_match
+from tallyhouse.warehouse.loads import full_load
+from tallyhouse.warehouse.store import Warehouse, by_value
+from tallyhouse.warehouse.upkeep import merge_pieces, remove_replaced, unused_pieces
+from tests.helpers import assert_same_bag
+
+
+def test_merging_and_removing_change_no_rows(spark):
+    wh = Warehouse.fresh(spark, "upkeep")
+    rows = spark.createDataFrame([(1, 202101), (2, 202102), (2, 202102), (3, None)], "id int, month int")
+    for _ in range(4):
+        full_load(wh, "t", rows, truncate=False, partitioning=by_value("month"))
+    full_load(wh, "t", rows.where("id = 1"), truncate=False, partitioning=by_value("month"))
+    before = sorted(map(str, wh.read("t").collect()))
+    assert len(before) == 17 and not unused_pieces(wh, "t")
+
+    assert merge_pieces(wh, "t", by_value("month")) == 3 and merge_pieces(wh, "t", by_value("month")) == 0
+    assert len(wh.state("t").entries) == 3 and len(unused_pieces(wh, "t")) == 13
+    assert remove_replaced(wh, "t", min_age=3600) == 0  # all of it is younger
+    other = Warehouse(spark, wh.root)
+    assert remove_replaced(other, "t") == 0 and len(unused_pieces(other, "t")) == 13  # written by another run
+    assert remove_replaced(wh, "t") >= 13 and remove_replaced(wh, "t") == 0
+    assert not unused_pieces(other, "t")
+    for reader in (wh, Warehouse(spark, wh.root)):
+        assert sorted(map(str, reader.read("t").collect())) == before
+
+
+def test_stored_facts_match_their_sources(spark, any_dir):
+    assert_same_bag(warehouse_reports.verify_warehouse(spark, any_dir), any_dir, warehouse_reports.VERIFY_WAREHOUSE_SQL)
+
+
+def test_a_month_that_differs_is_reported(spark):
+    source = spark.createDataFrame([(202101, 5), (202101, None), (202102, 1), (None, 1)], "month int, q int")
+    stored = spark.createDataFrame([(202101, 5), (202101, None), (202102, 2), (202103, 0)], "month int, q int")
+    report = monthly_match(source, stored, F.col("month"), F.col("q")).withColumn("table_name", F.lit("t"))
+    assert {r.month: (r.source_rows, r.loaded_rows, r.matches) for r in report.collect()} == {
+        202101: (2, 2, True), 202102: (1, 1, False), 202103: (0, 1, False), None: (1, 0, False)}
+    with pytest.raises(QualityError, match="202102.*202103"):
+        warehouse_reports.require_matches(report)
+    warehouse_reports.require_matches(report.where("month is null or month = 202101"))
