@@ -204,6 +204,7 @@ FROM l GROUP BY region_code, region_name, matdirec, distr_chan, channel_name, to
 
 PLAN_FACT_DAILY_SQL = _labelled_sql(DEFAULT_MONTH, False, False)
 PLAN_FACT_MONTHLY_SQL = _labelled_sql(DEFAULT_MONTH, False, True)
+PLAN_FACT_LAST_MONTH_SQL = _labelled_sql(REPORT_MONTHS[-1], False, True)
 PLAN_FACT_MONTHLY_BY_CHANNEL_SQL = _labelled_sql(DEFAULT_MONTH, True, True)
 
 PLAN_FACT_DASHBOARD_SQL = f"""

@@ -136,6 +136,7 @@ class Warehouse:
         self._generation = 0        # registry generation that appends go to
         self._appended = 0          # files in that generation
         self.written: dict[str, list[str]] = {}  # folders that this object wrote, by table
+        self._offered: set[str] = set()          # tables that SQL finds by name
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -275,6 +276,8 @@ class Warehouse:
             self._states[table] = st
         if new_cursor is not None and self._cursors is not None:
             self._cursors[table] = new_cursor[1]
+        if table in self._offered:
+            self.offer(table)
         return st
 
     def _append(self, rows: list[tuple]) -> None:
@@ -306,6 +309,11 @@ class Warehouse:
             return self.spark.createDataFrame([], st.schema)
         return self.spark.read.schema(st.schema).parquet(*locations)
 
+    def offer(self, table: str) -> None:
+        """Lets SQL in this session read the table as ``stored_<table>``, later loads by this object included."""
+        self.read(table).createOrReplaceTempView(f"stored_{table}")
+        self._offered.add(table)
+
     def write_folder(self, table: str, df: DataFrame, partitioning: Partitioning | None,
                      observe: Observation | None = None, exprs: list[Column] | None = None,
                      sort_by: list[str] | None = None) -> list[Entry]:
