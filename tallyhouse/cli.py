@@ -21,14 +21,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from tallyhouse.config import apply_recommended_conf
-from tallyhouse.jobs import assortment, cleansing, loads, marts, planning, quality, staging, stores, warehouse_reports
+from tallyhouse.jobs import assortment, cleansing, forecast, loads, marts, planning, quality, staging, stores, warehouse_reports
 from tallyhouse.plans.refresh import CSV_FEEDS, REMOTE_FEEDS, RefreshSources, warehouse_refresh
 from tallyhouse.schemas import FEEDS
 from tallyhouse.sources.jdbc import read_jdbc
 from tallyhouse.tables import read_feed
 from tallyhouse.warehouse.store import Warehouse
 
-REPORT_MODULES = (planning, stores, assortment, cleansing, quality, marts, loads, staging, warehouse_reports)
+REPORT_MODULES = (planning, stores, assortment, forecast, cleansing, quality, marts, loads, staging, warehouse_reports)
 
 # Remote feeds read in parallel date ranges over JDBC, with the column that splits them.
 JDBC_RANGES = {"plans": "date", "pos_sales": "date"}

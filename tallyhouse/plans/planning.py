@@ -48,9 +48,9 @@ def _sales_by_material(sales: DataFrame, months: list[str] | None) -> DataFrame:
             .agg(F.sum("quantity").alias("quantity")))
 
 
-def actual_daily(sales: DataFrame, products: DataFrame, months: list[str],
+def actual_daily(sales: DataFrame, products: DataFrame, months: list[str] | None,
                  _by_material: DataFrame | None = None) -> DataFrame:
-    """Sold quantity per (date, region, matdirec, distr_chan) in the months."""
+    """Sold quantity per (date, region, matdirec, distr_chan) in the months, or on all dates."""
     by_material = _by_material if _by_material is not None else _sales_by_material(sales, months)
     with_dir = sales_with_direction(by_material, products)
     return (with_dir.groupBy(*MART_KEYS)
