@@ -59,6 +59,7 @@ def first_rows(df: DataFrame, order: list[Column | str], count: int) -> DataFram
     """The first ``count`` rows in ``order``.
 
     A few tasks choose their own first rows, so what meets in the end has a fixed bound
-    however many partitions ``df`` has.
+    however many partitions ``df`` has. Store the result before collecting it: a collected
+    limit brings every task's choice to the driver.
     """
     return df.repartition(16).orderBy(*order).limit(count)

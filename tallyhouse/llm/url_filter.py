@@ -48,7 +48,7 @@ def word_costs(pages: DataFrame) -> dict[str, float]:
     """Negative log probabilities of the most frequent words of all pages' texts."""
     plain = F.regexp_replace(ascii_lower(F.coalesce("html", F.lit(""))), "<[^>]*>", " ")
     words = pages.select(F.explode(F.split(plain, "[^a-z]+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
-    top = first_rows(words.groupBy("word").count(), [F.desc("count"), "word"], WORDS_KNOWN).collect()
+    top = stored(first_rows(words.groupBy("word").count(), [F.desc("count"), "word"], WORDS_KNOWN), "words").collect()
     total = sum(r["count"] for r in top)
     return {r["word"]: math.log(total / r["count"]) for r in top}
 
@@ -109,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     taught = rows.where("decided is not null")
     n_block, n_allow = taught.agg(blocked, allowed).first()
     uses = taught.select("decided", F.explode("tokens").alias("token")).groupBy("token").agg(blocked.alias("block"), allowed.alias("allow"))
-    top = first_rows(uses, [F.desc(F.col("block") + F.col("allow")), "token"], TOKENS_KNOWN).collect()
+    top = stored(first_rows(uses, [F.desc(F.col("block") + F.col("allow")), "token"], TOKENS_KNOWN), "url-tokens").collect()
     of_block, of_allow = sum(r.block for r in top) + len(top) + 1, sum(r.allow for r in top) + len(top) + 1
     odds = {r.token: math.log((r.block + 1) / of_block) - math.log((r.allow + 1) / of_allow) for r in top}
     prior = math.log(n_block + 1) - math.log(n_allow + 1)
