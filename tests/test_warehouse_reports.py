@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import planning, quality, stores, warehouse_reports
 from tallyhouse.operators import lookups
 from tallyhouse.operators.quality import QualityError
-from tallyhouse.schemas import FEEDS
 from tallyhouse.warehouse import store
 from tallyhouse.warehouse.loads import full_load
 from tallyhouse.warehouse.store import Warehouse
-from tests.helpers import assert_same_bag
+from tests.helpers import assert_same_bag, feeds
 
 
 def test_reports_on_the_warehouse_equal_those_on_the_feeds(spark, sf_dir):
@@ -53,13 +52,6 @@ def test_given_up_claims_and_stopped_compaction(spark, monkeypatch):
     assert wh.compact() and Warehouse(spark, wh.root).read("t").count() == 11
 
 
-def feeds(spark, folder, **tables):
-    """The given feeds with rows made up for the test, the others empty."""
-    for name, schema in FEEDS.items():
-        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def test_every_month_is_reported(spark, tmp_path):
     day = lambda m, y=2021: dt.date(y, m, 3)
     sold = [(day(12, 2020), "R", "m", "10", 4, "1", "1"), (day(8), "R", "m", "10", 6, "2", "1"), (None, "R", "m", "10", 1, "3", "1")]
