@@ -92,7 +92,8 @@ def search(shards: pd.DataFrame, least: float) -> pd.DataFrame:
     linked, root = np.zeros(len(shards), dtype=np.int64), np.arange(len(shards))
     if len(sides[0]) and (same or len(sides[1])):
         copies, own, other = shards["copies"].to_numpy(), sides[0], sides[0 if same else 1]
-        found = [(own[i], other[j]) for i, j in close_pairs(units[own], units[other], least, same)]
+        nothing = own[:0]  # shards that lie far apart have no blocks to compare
+        found = [(nothing, nothing), *((own[i], other[j]) for i, j in close_pairs(units[own], units[other], least, same))]
         i, j = (np.concatenate(x) for x in zip(*found))
         i, j = i[i != j], j[i != j]
         np.add.at(linked, i, copies[j])

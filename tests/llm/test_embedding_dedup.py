@@ -25,5 +25,14 @@ def test_links_match_brute_force(spark, monkeypatch):
         assert got[i] == (sum(i in p for p in pairs), groups[i]), i
 
 
+def test_shards_far_apart(spark, monkeypatch):
+    monkeypatch.setattr(ed, "SHARD_ROWS", 150)  # four shards, each larger than a leaf
+    axes = np.eye(450)
+    vectors = [*axes, axes[3] + axes[4] / 10]
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in ed.link_vectors(frame, 0.93).collect()}
+    assert got == {i: (int(i in (3, 450)), 3 if i == 450 else i) for i in range(451)}
+
+
 def test_empty_table(spark):
     assert ed.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.93).count() == 0
