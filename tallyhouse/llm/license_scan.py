@@ -5,6 +5,9 @@ anchors in the same order is kept, and the gaps between them are aligned in the
 Coverage is the share of the notice's words that found a partner. A text is aligned in
 overlapping stretches twice as long as the notice, so a notice that occurs several times,
 or words strewn over a long text, don't mislead the alignment.
+
+Short notices of different licenses share most words. So the words that name the license,
+its variant and version must also stand in the text, with no other words between them.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -29,6 +32,13 @@ NOTICES = {
     "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
                 "the following conditions are met",
 }
+#: Phrases that tell a notice from those of other licenses.
+TELLING = {
+    "MIT": ("MIT License",),
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "GPL-3.0": ("GNU General Public License", "version 3"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+}
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -72,8 +82,18 @@ def longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def find_notices(words: list[str], notices: Mapping[str, list[str]], least: float) -> list[tuple[str, float, int, int]]:
-    """``(name, coverage, first word, end)`` of every notice covered by at least ``least``."""
+def in_one_piece(phrase: list[str], notice: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether a phrase of the notice is aligned with words that follow each other."""
+    place, size = {b: a for a, b in pairs}, len(phrase)
+    return any(notice[b:b + size] == phrase and all(place.get(b + i) == a + i for i in range(size)) for b, a in place.items())
+
+
+def find_notices(words: list[str], notices: Mapping[str, list[str]], least: float,
+                 telling: Mapping[str, list[list[str]]]) -> list[tuple[str, float, int, int]]:
+    """``(name, coverage, first word, end)`` of every notice covered by at least ``least``.
+
+    All ``telling`` phrases of the notice must be aligned in one piece each.
+    """
     present, found = set(words), []
     for name, notice in notices.items():
         own, size = set(notice), len(notice)
@@ -86,7 +106,7 @@ def find_notices(words: list[str], notices: Mapping[str, list[str]], least: floa
             if not enough(set(stretch)):
                 continue
             pairs = align(stretch, notice)
-            if len(pairs) >= least * size:
+            if len(pairs) >= least * size and all(in_one_piece(phrase, notice, pairs) for phrase in telling.get(name, ())):
                 first, end = start + pairs[0][0], start + pairs[-1][0] + 1
                 if not found or found[-1][0] != name or first >= found[-1][3]:
                     found.append((name, len(pairs) / size, first, end))
@@ -95,7 +115,8 @@ def find_notices(words: list[str], notices: Mapping[str, list[str]], least: floa
     return sorted(found, key=lambda f: (f[2], f[0]))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8,
+                  telling: Mapping[str, Sequence[str]] = TELLING) -> DataFrame:
     """``docs`` with ``licenses``: the notices in each text, in order.
 
     Each has its name, ``coverage`` (share of the notice's words found) and the places of
@@ -103,10 +124,11 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
     column named ``licenses`` is replaced.
     """
     known = {name: words_of(text) for name, text in notices.items()}
+    phrases = {name: [words_of(phrase) for phrase in own] for name, own in telling.items()}
 
     @F.pandas_udf("array<struct<name:string,coverage:double,first:int,end:int>>")
     def scan(texts: pd.Series) -> pd.Series:
         names = ("name", "coverage", "first", "end")
-        return pd.Series([[dict(zip(names, f)) for f in find_notices(words_of(t), known, least)] for t in texts], dtype=object)
+        return pd.Series([[dict(zip(names, f)) for f in find_notices(words_of(t), known, least, phrases)] for t in texts], dtype=object)
 
     return docs.withColumn("licenses", scan(F.col("text")))

@@ -31,3 +31,15 @@ def test_notices_in_documents(spark):
     assert names == {1: ["MIT"], 2: ["GPL-3.0", "MIT", "MIT"], 3: [], 4: [], 5: [], 6: [], 7: ["MIT"]}
     assert got.where("doc_id = 1").first().licenses[0].coverage == 1.0
     assert ls.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_notices_of_sibling_licenses(spark):
+    texts = {"Released under the terms of the MIT License.": "MIT", "Released under the BSD License.": "BSD", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+             "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "Licensed under the Apache License, Version 1.1.": "Apache-1.1"}
+    got = ls.scan_licenses(spark.createDataFrame(list(texts.items()), "text string, name string")).collect()
+    for r in got:
+        assert [x.name for x in r.licenses] == [r.name] * (r.name in ls.NOTICES), r.text
