@@ -21,24 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Common license notices as they stand in files and pages.
-NOTICES = {
-    "MIT": "Released under the MIT License.",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                "documentation files (the \"Software\"), to deal in the Software without restriction",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                "the following conditions are met",
-}
-#: Phrases that tell a notice from those of other licenses.
-TELLING = {
-    "MIT": ("MIT License",),
-    "Apache-2.0": ("Apache License, Version 2.0",),
-    "GPL-3.0": ("GNU General Public License", "version 3"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
-}
+from tallyhouse.llm.license_texts import NOTICES, TELLING
+
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -92,27 +76,38 @@ def find_notices(words: list[str], notices: Mapping[str, list[str]], least: floa
                  telling: Mapping[str, list[list[str]]]) -> list[tuple[str, float, int, int]]:
     """``(name, coverage, first word, end)`` of every notice covered by at least ``least``.
 
-    All ``telling`` phrases of the notice must be aligned in one piece each.
+    All ``telling`` phrases of the notice must be aligned in one piece each. A word of the
+    text counts for one notice only, the one with most words aligned: a license that is
+    part of another one, or quoted in it, is not found a second time.
     """
     present, found = set(words), []
     for name, notice in notices.items():
-        own, size = set(notice), len(notice)
+        size, phrases = len(notice), telling.get(name, ())
+        if not size or len(words) < least * size or not all(present.issuperset(phrase) for phrase in phrases):
+            continue
+        own, before = set(notice), None
         # Each distinct word that is missing costs at least one word of coverage.
         enough = lambda seen: size - len(own - seen) >= least * size
-        if not size or not enough(present):
+        if not enough(present):
             continue
         for start in range(0, max(1, len(words) - size), size):
             stretch = words[start:start + 2 * size]
             if not enough(set(stretch)):
                 continue
             pairs = align(stretch, notice)
-            if len(pairs) >= least * size and all(in_one_piece(phrase, notice, pairs) for phrase in telling.get(name, ())):
-                first, end = start + pairs[0][0], start + pairs[-1][0] + 1
-                if not found or found[-1][0] != name or first >= found[-1][3]:
-                    found.append((name, len(pairs) / size, first, end))
-                elif len(pairs) / size > found[-1][1]:
-                    found[-1] = (name, len(pairs) / size, first, end)
-    return sorted(found, key=lambda f: (f[2], f[0]))
+            if len(pairs) >= least * size and all(in_one_piece(phrase, notice, pairs) for phrase in phrases):
+                places = [start + a for a, _ in pairs]
+                if before is None or places[0] > before[-1]:
+                    found.append((name, size, places))
+                elif len(places) > len(before):
+                    found[-1] = (name, size, places)
+                before = found[-1][2]
+    taken, kept = set(), []
+    for name, size, places in sorted(found, key=lambda f: (-len(f[2]), f[1], f[0])):
+        if len(places) - len(taken.intersection(places)) >= least * size:
+            kept.append((name, len(places) / size, places[0], places[-1] + 1))
+            taken.update(places)
+    return sorted(kept, key=lambda f: (f[2], f[0]))
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8,
@@ -120,7 +115,7 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least:
     """``docs`` with ``licenses``: the notices in each text, in order.
 
     Each has its name, ``coverage`` (share of the notice's words found) and the places of
-    its first word and its end. NULL, empty and license-free texts have an empty list. A
+    its first word and its end. NULL and empty texts and those without a known notice have an empty list. A
     column named ``licenses`` is replaced.
     """
     known = {name: words_of(text) for name, text in notices.items()}

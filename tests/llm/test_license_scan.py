@@ -43,3 +43,15 @@ def test_notices_of_sibling_licenses(spark):
     got = ls.scan_licenses(spark.createDataFrame(list(texts.items()), "text string, name string")).collect()
     for r in got:
         assert [x.name for x in r.licenses] == [r.name] * (r.name in ls.NOTICES), r.text
+
+
+def test_whole_licenses_and_headers():
+    known = {name: ls.words_of(text) for name, text in ls.NOTICES.items()}
+    telling = {name: [ls.words_of(phrase) for phrase in own] for name, own in ls.TELLING.items()}
+    around = ls.words_of("Copyright (c) 2020 the authors. All rights reserved. " * 3)
+    assert {"ISC-text", "MPL-2.0-text", "CC0-1.0-text", "Unlicense-text", "BSD-2-Clause-text", "BSD-3-Clause-text", "GPL-2.0-header"} <= set(known)
+    for name, words in known.items():
+        found = ls.find_notices(around + words + around, known, 0.8, telling)
+        assert [(f[0], f[1]) for f in found] == [(name, 1.0)], name
+    opening = known["MIT-text"][:30]
+    assert ls.find_notices(around + opening + around, known, 0.8, telling) == []
