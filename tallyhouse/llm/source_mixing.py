@@ -6,9 +6,10 @@ rest is an inclusion probability. The cube method settles these probabilities to
 along directions that change neither the number of documents nor the number of words
 taken, so a source ends near its target and not just close to it on average.
 
-Blocks of documents are settled side by side. Each leaves at most two open documents,
-which meet in the next pass, until one block per source is left. Its open documents and a
-few others of all sizes are the landing problem, decided by the smallest error in words.
+Blocks of documents are settled side by side. Each leaves at most two open documents and
+keeps back its longest and a few others of all sizes. These meet in the next pass, until one block per
+source is left. What that leaves is the landing problem, decided by the smallest error in
+words; as every pass keeps documents back, a long one can be made up for in any source.
 """
 
 from __future__ import annotations
@@ -105,8 +106,9 @@ def settler(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
         rows = rows.sort_values(["size", "key"], ascending=False, ignore_index=True)
         sizes, chances = rows["size"].to_numpy(dtype=float), rows["chance"].to_numpy(dtype=float, copy=True)
         seed, moved = f"{len(rows)} {sizes.sum():.0f} {rows['key'].iloc[0]}", np.ones(len(rows), dtype=bool)
-        if last:
-            moved[landing_places(sizes)] = False
+        moved[landing_places(sizes)] = False
+        if not last:
+            moved[:LANDING_ROWS] = False  # so the last pass has the longest of the source
         chances[moved] = settle(sizes[moved].tolist(), chances[moved].tolist(), seed)
         return rows.assign(chance=np.array(land(sizes, chances) if last else chances, dtype=float))
 
@@ -126,7 +128,7 @@ def sampled(docs: DataFrame) -> DataFrame:
         if blocks == 1:
             return reduce(DataFrame.union, [*done, passed])
         done.append(passed.where("chance in (0, 1)"))
-        left, most = passed.where("chance not in (0, 1)"), 2 * blocks
+        left, most = passed.where("chance not in (0, 1)"), (2 * LANDING_ROWS + 2) * blocks
 
 
 def planned_copies(sized: DataFrame, weights: Sequence[float], most_copies: float = 3) -> DataFrame:

@@ -60,6 +60,18 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert sum(len(r.text.split()) for r in mixed.collect()) == pytest.approx(sum(sizes.values()), abs=30)
 
 
+def test_a_long_document_among_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sm, "BLOCK_ROWS", 128)
+    # Sizes of all orders and chances near a half, so that a landing can make up for the long document.
+    rng = random.Random(3)
+    rows = [(i * 100 + n, f"s{n}", 10_020 if i == 0 else int(5000 ** rng.random())) for n in range(12) for i in range(500)]
+    plan = sm.planned_copies(spark.createDataFrame(rows, "key long, source string, size long"), (1, 3)).collect()
+    miss = Counter()
+    for r in plan:
+        miss[r.source] += r.size * (r.copies - r.target / r.source_size)
+    assert len(plan) == len(rows) and max(map(abs, miss.values())) <= 5, miss
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert sm.mix_plan(none, (5, 2, 1)).count() == 0
