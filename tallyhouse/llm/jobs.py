@@ -10,8 +10,10 @@ from tallyhouse.llm import (
     chat_format,
     decontamination,
     embedding_dedup,
+    embedding_whitening,
     license_scan,
     quality_classifier,
+    secret_scan,
     simhash_dedup,
     source_mixing,
     token_files,
@@ -98,6 +100,31 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the number of known secrets by kind, their digest, and the places of all secrets."""
+    found = secret_scan.find_secrets(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+    kinds = ("assign", "access", "hex")
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    known = F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *(F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+                        F.sha2(F.array_join(F.transform(known, place), ","), 256).alias("base_sha256"),
+                        F.array_join(F.transform("secrets", place), ",").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen whitened components of every embedding, one row each, with the share of variance they explain."""
+    vectors = read_table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    model = embedding_whitening.fit(vectors, "embedding", components=16)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    rows = embedding_whitening.whiten(vectors, "embedding", model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*(F.lit(float(share)) for share in model.explained)).cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+                       "whitened", explained[F.col("at")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+WHITENED = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+
 URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 
 
