@@ -63,3 +63,8 @@ def first_rows(df: DataFrame, order: list[Column | str], count: int) -> DataFram
     limit brings every task's choice to the driver.
     """
     return df.repartition(16).orderBy(*order).limit(count)
+
+
+def own_columns(df: DataFrame, *replaced: str) -> list[Column]:
+    """The columns of ``df`` but those named in ``replaced``."""
+    return [F.col(f"`{c}`") for c in df.columns if c not in replaced]

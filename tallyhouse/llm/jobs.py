@@ -13,6 +13,7 @@ from tallyhouse.llm import (
     embedding_whitening,
     license_scan,
     quality_classifier,
+    repeated_runs,
     secret_scan,
     simhash_dedup,
     source_mixing,
@@ -100,6 +101,17 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return linked.select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of repeated runs in each text, its longest one, and digests of all runs and of the collapsed text."""
+    found = repeated_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", *(r[part].cast("string") for part in ("start", "length", "period")))), "\n")
+    runs = found.select("*", F.get(longest, F.lit(0)).alias("longest"), F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("").alias("lines"))
+    return runs.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                       F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                       F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the number of known secrets by kind, their digest, and the places of all secrets."""
     found = secret_scan.find_secrets(read_table(spark, source_dir, "documents").select("doc_id", "text"))
