@@ -83,11 +83,8 @@ def load_bill_heads_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _partition_counts(wh: Warehouse, table: str, name: str) -> DataFrame:
-    """Rows held per partition folder, read back from the folders themselves."""
-    st = wh.state(table)
-    folders = {e.location.rsplit("/", 1)[0] for e in st.entries}
-    df = wh.spark.read.parquet(*folders)
-    return df.groupBy(F.col(PART_COLUMN).cast("int").alias(name)).agg(F.count(F.lit(1)).alias("rows"))
+    """Rows held per month folder."""
+    return wh.with_months(table).groupBy(F.col(PART_COLUMN).alias(name)).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def monthly_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,8 +26,7 @@ def stage_incremental_into(wh: Warehouse, feeds: dict[str, DataFrame]) -> list[t
     for feed, (table, keys, cursor) in INCREMENTAL_FEEDS.items():
         incremental_load(wh, table, feeds[feed], keys, cursor)
         state = wh.cursor(table)
-        st = wh.state(table)
-        out.append((feed, st.rows if st else 0, state["last_load_value"] if state else None))
+        out.append((feed, wh.count(table), state.last_load_value if state else None))
     return out
 
 

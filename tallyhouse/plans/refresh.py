@@ -6,8 +6,8 @@ incrementally, build the monthly marts and publish the serving copies. A row-cou
 gate follows each group and the first failure stops the run.
 
 Every step is safe to repeat: staging, cleansing, dimensions, marts and serving
-copies are rebuilt whole and switched on success; facts load only rows after their
-stored cursors, and a fact's new cursor is switched in with its data. A run stopped at any point
+copies are rebuilt whole and replaced on success; facts load only rows after their
+stored cursors, which move after the data. A run stopped at any point
 and started again therefore ends with the tables of one uninterrupted run, and a
 second run on unchanged feeds changes no data.
 """
@@ -129,7 +129,7 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
     counts = store_plan_fact(wh, wh.read("sales", parts=keys), wh.read("plan", parts=keys), wh.read("product"),
                              sources.months, min_mart_rows)
     for key in month_keys(sources.months):
-        written[f"plan_fact_{key}"] = counts[str(key)]
+        written[f"plan_fact_{key}"] = counts[key]
     step("marts")
 
     # 8. Serving copies, each switched only when complete.
@@ -144,7 +144,4 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
         written[f"serving_{name}"] = rows
     step("serving")
 
-    # Keep the registry read at start-up small.
-    wh.compact()
-
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows bigint")

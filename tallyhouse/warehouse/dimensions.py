@@ -1,18 +1,18 @@
 """Full reloads of dimension tables with type, length, required-column and key checks.
 
 The checks run as metrics of the very write that stages the new rows, plus one
-grouping for the unique key, so a dimension is read once for loading and checking.
+grouping for the unique key, so a feed is read once for loading and checking.
 A dimension that fails keeps its previous rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.schemas import MAX_LENGTH, REQUIRED, UNIQUE_KEYS
-from tallyhouse.warehouse.loads import LoadResult
+from tallyhouse.warehouse.loads import LoadResult, full_load
 from tallyhouse.warehouse.store import Warehouse
 
 
@@ -30,7 +30,6 @@ def load_dimension(wh: Warehouse, name: str, source: DataFrame, schema: T.Struct
 
     Numeric columns narrowing to a smaller decimal are checked for overflow.
     """
-    prev = wh.state(name)
     rules = _rules(name, schema)
     cast_cols = []
     for f in schema.fields:
@@ -44,13 +43,9 @@ def load_dimension(wh: Warehouse, name: str, source: DataFrame, schema: T.Struct
     if keys:
         dup = source.groupBy(*keys).count().where("count > 1").limit(1).count()
         if dup:
-            return LoadResult(name, "failed", rows=prev.rows if prev else 0)
-    obs = Observation()
-    exprs = [F.count_if(rule).alias(label) for label, rule in rules.items()] or [F.count(F.lit(1)).alias("n")]
-    staged = source.observe(obs, *exprs).select(*cast_cols)
-    entries = wh.write_folder(name, staged, None)
-    broken = {k: v for k, v in obs.get.items() if k != "n" and v}
-    if broken:
-        return LoadResult(name, "failed", rows=prev.rows if prev else 0)
-    st = wh.commit(name, schema, entries, False, prev)
-    return LoadResult(name, "loaded", inserted=st.rows, rows=st.rows)
+            return LoadResult(name, "failed", rows=wh.count(name))
+    checks = {label: F.count_if(rule) for label, rule in rules.items()}
+    with wh.staged(source, checks) as (rows, found):
+        if any(found[label] for label in checks):
+            return LoadResult(name, "failed", rows=wh.count(name))
+        return full_load(wh, name, rows.select(*cast_cols))

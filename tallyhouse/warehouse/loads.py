@@ -1,39 +1,34 @@
 """Table loads: full reloads, month replacement and key upserts with a load cursor.
 
-Every load writes its new folders first and switches the table in one registry
-append (see :mod:`tallyhouse.warehouse.store`), so a failed load leaves the old rows.
-Each returns a :class:`LoadResult` and raises on error; an empty input is not an
-error but a ``'no data'`` result that leaves the table untouched.
+Each load returns a :class:`LoadResult` and raises on error; a load that fails leaves the old
+rows (see :mod:`tallyhouse.warehouse.store`). An empty input is not an error but a ``'no data'``
+result that leaves the table untouched.
 
 Upsert semantics (delete, then insert; not a merge):
 
 * every target row whose key equals a key of the batch is deleted, in any month;
 * the whole batch is inserted, duplicate keys included;
 * keys compare with plain equality, so a row with a NULL key is never replaced;
-* with a cursor column only source rows strictly after the stored cursor load, and
-  the new cursor (the batch maximum, as text) is switched in together with the data,
-  after the data is written. A stop before the switch changes neither, and the next
-  run loads the same batch again.
+* with a cursor column only source rows strictly after the stored cursor load, and the new
+  cursor (the batch maximum, as text) is stored after the data.
 
-Only months that hold a matched key are rewritten; the batch itself lands in new
-folders next to the untouched months.
-
-Loads of one table may overlap. A load that finds the table switched by another one is
-run again on the new state, so each takes effect exactly once.
+Only months that hold a matched key or rows of the batch are written, each as a whole, so many
+small loads leave no more files than one large load. A load stopped half-way is loaded again
+from the old cursor: keys replace their rows, and rows with a NULL key that lie after the cursor
+can only come from the stopped load, so they are replaced as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import wraps
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions import in_months, month_keys
-from tallyhouse.warehouse.store import Entry, Partitioning, TableChanged, TableState, Warehouse
+from tallyhouse.warehouse.store import NO_MONTH, PART_COLUMN, Partitioning, Warehouse, Written, month_of
 
 # Starting cursor for date columns; other types start with every non-NULL value.
 INITIAL_DATE_CURSOR = "1900-01-01"
@@ -45,7 +40,7 @@ class LoadResult:
     status: str
     inserted: int = 0
     deleted: int = 0
-    rows: int = 0
+    rows: int = 0  # that a table replaced as a whole now holds
     cursor: str | None = None
     rows_outside: int = 0
 
@@ -54,41 +49,23 @@ class LoadError(RuntimeError):
     """A load that must not be applied (constraint broken, missing table, bad input)."""
 
 
-def _require_not_null(cols: list[str] | None) -> list:
-    if not cols:
-        return []
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return [F.count_if(cond).alias("null_rows")]
-
-
-def _write_checked(wh: Warehouse, table: str, df: DataFrame, partitioning: Partitioning | None,
-                   required: list[str] | None, sort_by: list[str] | None = None) -> list[Entry]:
-    exprs = _require_not_null(required)
-    obs = Observation() if exprs else None
-    entries = wh.write_folder(table, df, partitioning, observe=obs, exprs=exprs, sort_by=sort_by)
-    if obs is not None and obs.get["null_rows"]:
-        raise LoadError(f"{table}: {obs.get['null_rows']} rows with NULL in {required}")
-    return entries
+def _any_null(columns: list[str]) -> Column:
+    return reduce(Column.__or__, (F.col(c).isNull() for c in columns))
 
 
-def switched(wh: Warehouse, switch: Callable):
-    """Result of ``switch``, repeated on the table's new state while other writers come first."""
-    while True:
-        try:
-            return switch()
-        except TableChanged:
-            wh.reload()
+def _require(table: str, rows: DataFrame, columns: list[str] | None) -> None:
+    """Raises when a required column holds NULL; Parquet statistics answer most of it."""
+    if columns and not rows.where(_any_null(columns)).isEmpty():
+        raise LoadError(f"{table}: rows with NULL in {columns}")
 
 
-def overlapping(load: Callable) -> Callable:
-    """A load whose new rows depend on the old ones: it runs again as a whole."""
-    @wraps(load)
-    def run(wh: Warehouse, *args, **kwargs):
-        return switched(wh, lambda: load(wh, *args, **kwargs))
-
-    return run
+def replace_table(wh: Warehouse, table: str, source: DataFrame, partitioning: Partitioning | None = None,
+                  sort_by: list[str] | None = None, metrics: dict[str, Column] | None = None) -> Written:
+    """Puts the source's rows in place of all rows of the table."""
+    old = wh.months(table) if wh.exists(table) else set()
+    written = wh.write(table, source, partitioning, sort_by=sort_by, metrics=metrics)
+    wh.empty(table, old - written.parts)
+    return written
 
 
 def full_load(wh: Warehouse, table: str, source: DataFrame, truncate: bool = True,
@@ -98,154 +75,115 @@ def full_load(wh: Warehouse, table: str, source: DataFrame, truncate: bool = Tru
 
     Replacing with an empty source empties the table, as a truncate-and-insert does.
     """
-    entries = _write_checked(wh, table, source, partitioning, required, sort_by)
-
-    def switch() -> TableState:
-        prev = None if truncate else wh.state(table)
-        schema, kept = (prev.schema, list(prev.entries)) if prev is not None else (source.schema, [])
-        return wh.commit(table, schema, kept + entries, partitioning is not None, wh.state(table))
-
-    st = switched(wh, switch)
-    return LoadResult(table, "loaded", inserted=sum(e.rows for e in entries), rows=st.rows)
+    _require(table, source, required)
+    written = replace_table(wh, table, source, partitioning, sort_by) if truncate else \
+        wh.write(table, source, partitioning, append=True, sort_by=sort_by)
+    return LoadResult(table, "loaded", inserted=written.rows, rows=written.rows if truncate else wh.count(table))
 
 
 def partition_load(wh: Warehouse, table: str, source: DataFrame, year_month: str,
                    partitioning: Partitioning, date_col: str = "date", validate: bool = True) -> LoadResult:
-    """Replaces (or adds) one month of a month-partitioned table with that month of the source.
+    """Replaces (or adds) one month of a table partitioned by the month of ``date_col``.
 
-    Other months keep their folders. Source rows of other months are ignored; with
+    Other months stay as they are. Source rows of other months are ignored; with
     ``validate`` their number is reported. An empty month changes nothing.
     """
-    prev = wh.state(table)
-    if prev is None:
+    if not wh.exists(table):
         raise LoadError(f"{table}: target table does not exist")
     inside = in_months(date_col, [year_month])
+    old = wh.read(table, parts=month_keys([year_month])).count()
     # The month's filter reaches the scan; rows outside are counted on the date alone.
-    entries = wh.write_folder(table, source.where(inside), partitioning)
     outside = source.where(~inside | F.col(date_col).isNull()).count() if validate else 0
-    inserted = sum(e.rows for e in entries)
-    if inserted == 0:
-        return LoadResult(table, "no data", rows=prev.rows, rows_outside=outside)
-    key = str(month_keys([year_month])[0])
-
-    def switch() -> tuple[TableState, int]:
-        prev = wh.state(table)
-        kept = [e for e in prev.entries if e.part != key]
-        return wh.commit(table, prev.schema, kept + entries, True, prev), prev.rows - sum(e.rows for e in kept)
-
-    st, deleted = switched(wh, switch)
-    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, rows=st.rows, rows_outside=outside)
-
+    written = wh.write(table, source.where(inside), partitioning)
+    if not written.rows:
+        return LoadResult(table, "no data", rows_outside=outside)
+    return LoadResult(table, "loaded", inserted=written.rows, deleted=old, rows_outside=outside)
 
-def _cursor_literal(value: str, dtype: T.DataType):
-    return F.lit(value).cast(dtype)
 
+def _after(column: str, dtype: T.DataType, mark: str | None) -> Column:
+    """Rows after the mark; without one all dated rows, or all non-NULL values."""
+    if mark is None and isinstance(dtype, T.DateType):
+        mark = INITIAL_DATE_CURSOR
+    return F.col(column).isNotNull() if mark is None else F.col(column) > F.lit(mark).cast(dtype)
 
-def cursor_batch(wh: Warehouse, table: str, source: DataFrame, cursor_col: str | None) -> DataFrame:
-    """Source rows after the stored cursor of ``table`` (all rows without a cursor column)."""
-    if not cursor_col or cursor_col not in source.columns:
-        return source
-    dtype = source.schema[cursor_col].dataType
-    state = wh.cursor(table)
-    value = state["last_load_value"] if state is not None else None
-    if value is None and isinstance(dtype, T.DateType):
-        value = INITIAL_DATE_CURSOR
-    if value is None:
-        return source.where(F.col(cursor_col).isNotNull())
-    return source.where(F.col(cursor_col) > _cursor_literal(value, dtype))
 
-
-@overlapping
 def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
            partitioning: Partitioning | None = None, cursor_col: str | None = None,
            truncate_first: bool = False, required: list[str] | None = None,
-           store_cursor: bool = False, cursor_value=None, before_switch=None) -> LoadResult:
+           store_cursor: bool = False, cursor_value=None, after_data=None) -> LoadResult:
     """Delete-then-insert upsert of ``source`` into ``table`` by ``keys``.
 
-    With ``cursor_col`` only rows after the stored cursor load; with ``store_cursor``
-    the new cursor (``cursor_value`` — a value, or a function giving it once the batch
-    is written — or else the batch maximum of ``cursor_col``) and the
-    cumulative inserted rows are stored in the same switch as the data. ``before_switch``
-    is called once the new folders are written, just before the switch (for progress
-    reporting). ``truncate_first`` replaces the whole table with the batch (unless the
-    batch is empty) and neither reads nor moves the cursor.
+    With ``cursor_col`` only rows after the stored cursor load; with ``store_cursor`` the new
+    cursor (``cursor_value``, a function giving it once the source has been read, or else the
+    batch maximum of ``cursor_col``) and the cumulative inserted rows are stored after the
+    data. ``after_data`` is called between the two (for progress reporting).
+    ``truncate_first`` replaces the whole table with the batch (unless the batch is empty)
+    and neither reads nor moves the cursor.
     """
-    prev = wh.state(table)
     use_cursor = bool(cursor_col) and cursor_col in source.columns and not truncate_first
-    batch = cursor_batch(wh, table, source, cursor_col) if use_cursor else source
-    exprs = _require_not_null(required)
-    max_expr = [F.max(cursor_col).cast("string").alias("cursor")] if use_cursor else []
-    obs = Observation() if (exprs or max_expr) else None
-    new_entries = wh.write_folder(table, batch, partitioning, observe=obs, exprs=exprs + max_expr)
-    if exprs and obs.get["null_rows"]:
-        raise LoadError(f"{table}: {obs.get['null_rows']} rows with NULL in {required}")
-    inserted = sum(e.rows for e in new_entries)
-    if inserted == 0:
-        return LoadResult(table, "no data", rows=prev.rows if prev else 0)
-    partitioned = partitioning is not None
-    cursor = obs.get["cursor"] if use_cursor else None
-    new_state = None
-    if store_cursor and not truncate_first:
-        before = wh.cursor(table)
-        value = cursor_value() if callable(cursor_value) else cursor_value
-        if value is None:
-            value = cursor
-        if value is None and before is not None:
-            value = before.last_load_value
-        new_state = (value, (before.rows_loaded if before is not None else 0) + inserted)
-        cursor = value
-    if truncate_first or prev is None:
-        schema = prev.schema if prev is not None else batch.schema
-        if before_switch is not None:
-            before_switch()
-        st = wh.commit(table, schema, new_entries, partitioned, prev, cursor=new_state)
-        return LoadResult(table, "loaded", inserted=inserted, rows=st.rows, cursor=cursor)
-
-    # Months (or the whole table) holding a key of the batch are rewritten without
-    # those keys; everything else keeps its folders.
-    batch_rows = wh.read_state(TableState(0, partitioned, prev.schema, tuple(new_entries)))
-    not_null = None
-    for k in keys:
-        not_null = F.col(k).isNotNull() if not_null is None else not_null & F.col(k).isNotNull()
-    batch_keys = batch_rows.where(not_null).select(*keys).distinct()
-    target = wh.read_state(prev)
-    if partitioned:
-        hit = (target.select(*keys, partitioning(target).cast("int").alias("__part"))
-               .join(batch_keys, keys, "left_semi").select("__part").distinct().collect())
-        hit_parts = {None if r["__part"] is None else str(r["__part"]) for r in hit}
+    store_cursor = store_cursor and not truncate_first
+    state = wh.load_state(table) if use_cursor or store_cursor else None
+    mark, loaded_before = (state.last_load_value, state.rows_loaded) if state else (None, 0)
+    batch, new, metrics = source, None, {}
+    if use_cursor:
+        new = _after(cursor_col, source.schema[cursor_col].dataType, mark)
+        batch, metrics = source.where(new), {"cursor": F.max(cursor_col).cast("string")}
+    _require(table, batch, required)
+
+    stopped = store_cursor and state is not None and state.status == "RUNNING"
+    if store_cursor and not stopped:
+        wh.save_cursor(table, mark, loaded_before, status="RUNNING")
+    deleted = 0
+    if not wh.exists(table):
+        written = wh.write(table, batch, partitioning, metrics=metrics)
+        inserted, found = written.rows, written.metrics
     else:
-        hit_parts = {None} if target.join(batch_keys, keys, "left_semi").limit(1).count() else set()
-    kept = [e for e in prev.entries if e.part not in hit_parts]
-    old_rows = sum(e.rows for e in prev.entries if e.part in hit_parts)
-    rewritten: list[Entry] = []
-    if hit_parts:
-        affected = wh.read_state(prev, sorted(hit_parts, key=lambda p: (p is None, p)) if partitioned else None)
-        rewritten = wh.write_folder(table, affected.join(batch_keys, keys, "left_anti"), partitioning)
-    deleted = old_rows - sum(e.rows for e in rewritten)
-    if before_switch is not None:
-        before_switch()
-    st = wh.commit(table, prev.schema, kept + rewritten + new_entries, partitioned, prev, cursor=new_state)
-    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, rows=st.rows, cursor=cursor)
+        with_months = batch.withColumn(PART_COLUMN, month_of(batch, partitioning))
+        with wh.staged(with_months, metrics | {"parts": F.collect_set(PART_COLUMN)}) as (rows, found):
+            inserted = found["rows"]
+            if inserted and truncate_first:
+                replace_table(wh, table, rows.drop(PART_COLUMN), partitioning)
+            elif inserted:
+                deleted = _merge(wh, table, rows, set(found["parts"]), keys, new if stopped else None)
+    if after_data is not None:
+        after_data()
+    cursor = found.get("cursor")
+    if store_cursor:
+        cursor = (cursor_value() if cursor_value else cursor) or mark
+        wh.save_cursor(table, cursor if inserted else mark, loaded_before + inserted)
+    if not inserted:
+        return LoadResult(table, "no data")
+    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, cursor=cursor)
+
+
+def _merge(wh: Warehouse, table: str, batch: DataFrame, parts: set[int], keys: list[str], left_over: Column | None) -> int:
+    """Writes the touched months anew, with the batch in place of the rows with its keys; returns how many went.
+
+    ``left_over`` marks rows that only a stopped load can have left.
+    """
+    batch_keys = batch.where(~_any_null(keys)).select(*keys).distinct()
+    target = wh.with_months(table)
+    matched = target.select(*keys, PART_COLUMN).join(batch_keys, keys, "left_semi").groupBy(PART_COLUMN).count().collect()
+    touched = parts | {r[PART_COLUMN] for r in matched}
+    kept = target.where(F.col(PART_COLUMN).isin(sorted(touched))).join(batch_keys, keys, "left_anti").select(*target.columns)
+    if left_over is not None:
+        kept = kept.where(~(_any_null(keys) & F.coalesce(left_over, F.lit(False))))
+    written = wh.write(table, kept.unionByName(batch), lambda rows: rows[PART_COLUMN])
+    wh.empty(table, touched - written.parts)
+    return sum(r["count"] for r in matched)
 
 
 def incremental_load(wh: Warehouse, table: str, source: DataFrame, keys: list[str], cursor_col: str,
                      partitioning: Partitioning | None = None, required: list[str] | None = None,
                      after_data=None) -> LoadResult:
-    """Upsert of the rows after the stored cursor, storing the new cursor with the data.
-
-    The load state (high-water mark, cumulative inserted rows, status) is switched in
-    the same registry append as the data, after the data is written, so the state
-    never runs ahead of the data and a stop before the switch changes neither.
-    ``after_data`` is called once the data is written, before the switch.
-    """
+    """Upsert of the rows after the stored cursor, storing the new cursor after the data."""
     return upsert(wh, table, source, keys, partitioning, cursor_col, required=required,
-                  store_cursor=cursor_col in source.columns, before_switch=after_data)
+                  store_cursor=cursor_col in source.columns, after_data=after_data)
 
 
 def require_rows(wh: Warehouse, table: str, minimum: int = 1) -> int:
     """Row-count gate on a stored table: raises below ``minimum``."""
-    st = wh.state(table)
-    rows = st.rows if st is not None else 0
+    rows = wh.count(table)
     if rows < minimum:
         raise LoadError(f"{table}: {rows} rows, fewer than the required {minimum}")
     return rows
@@ -253,35 +191,43 @@ def require_rows(wh: Warehouse, table: str, minimum: int = 1) -> int:
 
 def replace_partitions(wh: Warehouse, table: str, source: DataFrame, parts: list,
                        partitioning: Partitioning, minimum_rows: int = 0) -> dict:
-    """Replaces the listed partitions with the source's rows (a part may become empty).
+    """Replaces the listed months with the source's rows (a month may become empty).
 
-    Returns rows per replaced partition. With ``minimum_rows`` every listed partition
-    must reach it, or the table is left as it was.
+    Returns rows per replaced month. The rows are written aside and counted first: one
+    outside the listed months, or a month below ``minimum_rows``, leaves the table as it was.
     """
-    entries = wh.write_folder(table, source, partitioning)
-    wanted = {None if p is None else str(p) for p in parts}
-    stray = {e.part for e in entries} - wanted
-    if stray:
-        raise LoadError(f"{table}: rows for partitions {sorted(map(str, stray))} outside {sorted(wanted)}")
-    counts = {p: sum(e.rows for e in entries if e.part == p) for p in wanted}
-    short = {p: n for p, n in counts.items() if n < minimum_rows}
-    if short:
-        raise LoadError(f"{table}: partitions below {minimum_rows} rows: {short}")
-
-    def switch() -> TableState:
-        prev = wh.state(table)
-        kept = [e for e in prev.entries if e.part not in wanted] if prev is not None else []
-        return wh.commit(table, prev.schema if prev is not None else source.schema, kept + entries, True, prev)
-
-    switched(wh, switch)
+    wanted = {p or NO_MONTH for p in parts}
+    month = month_of(source, partitioning)
+    metrics = {f"in {p}": F.count_if(month == p) for p in wanted} | {"stray": F.count_if(~month.isin(*wanted))}
+    with wh.staged(source, metrics) as (rows, found):
+        counts = {p: found[f"in {p}"] for p in wanted}
+        if found["stray"]:
+            raise LoadError(f"{table}: {found['stray']} rows outside {sorted(wanted)}")
+        short = {p: n for p, n in counts.items() if n < minimum_rows}
+        if short:
+            raise LoadError(f"{table}: partitions below {minimum_rows} rows: {short}")
+        written = wh.write(table, rows, partitioning)
+    wh.empty(table, wanted - written.parts)
     return counts
 
 
 def backfill(wh: Warehouse, table: str, source: DataFrame, keys: list[str], cursor_col: str,
              partitioning: Partitioning | None = None) -> LoadResult:
     """Upserts the whole source without a cursor (recovering rows a cursor load skipped)
-    and stores the source's largest cursor value as the new mark, in the same switch."""
-    obs = Observation()
-    counted = source.observe(obs, F.max(cursor_col).cast("string").alias("cursor"))
-    return upsert(wh, table, counted, keys, partitioning, store_cursor=True,
-                  cursor_value=lambda: obs.get["cursor"])
+    and stores the source's largest cursor value as the new mark."""
+    largest = Observation()
+    counted = source.observe(largest, F.max(cursor_col).cast("string").alias("cursor"))
+    return upsert(wh, table, counted, keys, partitioning, store_cursor=True, cursor_value=lambda: largest.get["cursor"])
+
+
+def merge_files(wh: Warehouse, table: str, most_files: int = 8) -> int:
+    """Writes months that lie in more than ``most_files`` files anew; returns how many.
+
+    Only appends leave small files: every other load writes its months whole.
+    """
+    rows = wh.with_months(table)
+    files = rows.select(PART_COLUMN, F.input_file_name().alias("file")).groupBy(PART_COLUMN).agg(F.count_distinct("file").alias("files"))
+    split = [r[PART_COLUMN] for r in files.where(F.col("files") > most_files).collect()]
+    if split:
+        wh.write(table, rows.where(F.col(PART_COLUMN).isin(split)), lambda r: r[PART_COLUMN])
+    return len(split)

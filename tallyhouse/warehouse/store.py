@@ -1,43 +1,29 @@
-"""Warehouse tables on Parquet that are switched only after a complete write.
-
-A table is a list of Parquet folders, one or more per partition, recorded in an
-append-only registry (``<root>/_registry``). Every change writes new folders first
-and then appends one registry file naming the table's new folder list under the next
-version number; readers take the highest version. Load cursors (high-water mark,
-cumulative rows, status) live in the same registry, and a load's new cursor is part of
-the same append as its folders. So:
-
-* a write that fails leaves the table as it was (its folders are never named);
-* replacing one month writes that month only and re-uses the other months' folders;
-* a month that ends up empty simply drops out of the list;
-* the switch is one small append, after the data is written, and data and cursor
-  change together: a cursor never runs ahead of its data.
-
-The registry is written in generations (``_registry/gen=<n>``). Readers read the two
-newest ones; :meth:`Warehouse.compact` starts a new one whose first file holds the
-current state, so the files read stay few however long the warehouse runs. A writer that
-has not noticed the newest generation yet still appends where readers look.
-
-Several writers may work at once. A version number is claimed by creating its file under
-``_claims`` exclusively, so only one of two writers that began from the same state can
-switch the table; the other gets :class:`TableChanged` and starts again from the new state.
-
-Loads keep old folders, which readers of earlier versions may still use;
-:mod:`tallyhouse.warehouse.upkeep` lists and removes them.
+"""Warehouse tables: month-partitioned Parquet in Spark's catalog.
+
+A warehouse is a folder and a catalog database of the same tables. Each table is an ordinary
+partitioned table, ``<root>/<table>/part_month=<YYYYMM>/``; rows without a month, and tables
+that have none, lie in month 0. Months are replaced by Spark's own dynamic partition overwrite:
+it writes to a staging folder and moves whole months into place when all tasks are done. A load
+that fails leaves the old rows, and loads of different months may run at the same time. Two
+loads of the same month must follow each other.
+
+The state of incremental loads (high-water mark, inserted rows, status) is kept the same way,
+one row per table. A load notes there that it runs before it changes data, and its new mark
+afterwards, so the mark never runs ahead of the data and an interrupted load is recognised.
+
+In a session whose catalog does not outlive it, an opened warehouse finds its tables by their
+folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import re
-import threading
-import time
+import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,32 +33,17 @@ from tallyhouse.config import fresh_location
 from tallyhouse.schemas import LOAD_CURSORS
 
 PART_COLUMN = "part_month"
-DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
-
-# Seconds after which a claimed version that nobody registered counts as given up.
-CLAIM_TIMEOUT = 60.0
-# Writers in one process claim one after the other: local file systems check for a file
-# and create it in two steps.
-_CLAIMING = threading.Lock()
-
-
-class TableChanged(RuntimeError):
-    """Another writer switched the table since this load began."""
+NO_MONTH = 0
 
+# A partitioning maps a table's rows to their partition value (an integer month key).
+Partitioning = Callable[[DataFrame], Column]
 
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("kind", T.StringType()),            # 'entry' (a folder) or 'cursor'
-    T.StructField("version", T.LongType()),
-    T.StructField("partitioned", T.BooleanType()),
-    T.StructField("part", T.StringType()),
-    T.StructField("location", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("schema_json", T.StringType()),
+LOADS_SCHEMA = T.StructType([
     T.StructField("last_load_value", T.StringType()),
     T.StructField("rows_loaded", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),            # 'RUNNING' or 'SUCCESS'
+    T.StructField("updated_at", T.TimestampNTZType()),
+    T.StructField("table_name", T.StringType()),
 ])
 
 
@@ -80,310 +51,179 @@ REGISTRY_SCHEMA = T.StructType([
 class Cursor:
     """The load state of a table: high-water mark, cumulative inserted rows, status."""
 
-    table_name: str
     last_load_value: str | None
     rows_loaded: int
     status: str
     updated_at: dt.datetime
-    version: int
-
-    def __getitem__(self, name: str):
-        return getattr(self, name)
-
-
-# A partitioning maps a table's rows to their partition value (an integer month key).
-Partitioning = Callable[[DataFrame], Column]
+    table_name: str
 
 
 @dataclass(frozen=True)
-class Entry:
-    """One folder of a table: its partition value (text, or None) and row count."""
+class Written:
+    """Rows that a load wrote, the months they went to, and the metrics asked for."""
 
-    part: str | None
-    location: str
     rows: int
-
-
-@dataclass(frozen=True)
-class TableState:
-    version: int
-    partitioned: bool
-    schema: T.StructType
-    entries: tuple[Entry, ...]
-
-    @property
-    def rows(self) -> int:
-        return sum(e.rows for e in self.entries)
-
-    def parts(self) -> set:
-        return {e.part for e in self.entries}
-
-
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    parts: set[int]
+    metrics: dict
 
 
 class Warehouse:
-    """Tables kept under one root folder (``spark.checkpoint.dir`` or any shared path)."""
+    """Tables kept under one root folder (``spark.checkpoint.dir`` or any shared path).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``database`` is their name in the catalog; by default it is derived from the folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Latest committed state per table and latest load-state row per table, read
-        # from the logs once and kept current by this writer's own commits.
-        self._states: dict[str, TableState] | None = None
-        self._cursors: dict | None = None
-        self._generation = 0        # registry generation that appends go to
-        self._appended = 0          # files in that generation
-        self.written: dict[str, list[str]] = {}  # folders that this object wrote, by table
-        self._offered: set[str] = set()          # tables that SQL finds by name
+        self.database = database or "tallyhouse_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
     @classmethod
-    def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
+    def fresh(cls, spark: SparkSession, label: str = "warehouse") -> Warehouse:
         """An empty warehouse in a new folder under the session's shared root."""
-        wh = cls(spark, fresh_location(spark, label))
-        # A new folder holds nothing: its logs come into being with the first commit.
-        wh._states, wh._cursors = {}, {}
-        return wh
+        return cls(spark, fresh_location(spark, label))
 
-    def create(self) -> "Warehouse":
-        """Creates the empty registry of a new warehouse folder."""
-        (self.spark.createDataFrame([], REGISTRY_SCHEMA).coalesce(1)
-         .write.mode("ignore").parquet(self._generation_path(0)))
-        return self
+    # -- tables -------------------------------------------------------------------
 
-    def _generation_path(self, generation: int) -> str:
-        return f"{self.root}/_registry/gen={generation}"
+    def name(self, table: str) -> str:
+        """The table's name in SQL."""
+        return f"`{self.database}`.`{table}`"
 
-    # -- registry ---------------------------------------------------------------
+    def folder(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
-    def _read_registry(self) -> DataFrame | None:
-        """The newest registry generation (found from the file listing alone)."""
-        try:
-            files = self.spark.read.schema(REGISTRY_SCHEMA).parquet(f"{self.root}/_registry").inputFiles()
+    def exists(self, table: str) -> bool:
+        if self.spark.catalog.tableExists(self.name(table)):
+            return True
+        try:  # written by another application, and this catalog is new
+            stored = self.spark.read.parquet(self.folder(table))
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
+            if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
             raise
-        generations = [int(m.group(1)) for f in files if (m := re.search(r"/gen=(\d+)/", f))]
-        if not generations:
-            return None
-        self._generation = max(generations)
-        self._appended = generations.count(self._generation)
-        read = sorted(set(generations))[-2:]
-        return self.spark.read.schema(REGISTRY_SCHEMA).parquet(*[self._generation_path(g) for g in read])
-
-    def _latest_rows(self, log: DataFrame) -> DataFrame:
-        """The rows of each table's newest version; a row found in two generations counts once."""
-        latest = log.groupBy("table_name", "kind").agg(F.max("version").alias("version"))
-        return log.join(latest, ["table_name", "kind", "version"]).select(*REGISTRY_SCHEMA.fieldNames()).distinct()
-
-    def reload(self) -> None:
-        """Forgets the state read so far, so that other writers' changes are seen."""
-        self._states = self._cursors = None
-
-    def _load_registry(self) -> None:
-        log = self._read_registry()
-        self._states, self._cursors = {}, {}
-        if log is None:
-            return
-        by_table: dict[str, list] = {}
-        for r in self._latest_rows(log).collect():
-            if r["kind"] == "cursor":
-                self._cursors[r["table_name"]] = Cursor(r["table_name"], r["last_load_value"], r["rows_loaded"],
-                                                        r["status"], r["committed_at"], r["version"])
-            else:
-                by_table.setdefault(r["table_name"], []).append(r)
-        for table, rows in by_table.items():
-            schema = T.StructType.fromJson(json.loads(rows[0]["schema_json"]))
-            entries = tuple(Entry(r["part"], r["location"], r["rows"]) for r in rows if r["location"])
-            self._states[table] = TableState(rows[0]["version"], bool(rows[0]["partitioned"]), schema, entries)
-
-    def compact(self, min_files: int = 0) -> bool:
-        """Starts a new registry generation holding only the current state.
-
-        Does nothing while the current generation has fewer than ``min_files`` files.
-        The new generation's single file names every table's current folders and load
-        state. It appears in one step; what a stopped run leaves of it is never read and
-        does not hinder the next one.
-        """
-        current = self._read_registry()
-        if current is None or self._appended < max(min_files, 1):
-            return False
-        (self._latest_rows(current).coalesce(1)
-         .write.mode("append").parquet(self._generation_path(self._generation + 1)))
-        self._generation += 1
-        self._appended = 1
-        return True
-
-    def _claim(self, table: str, version: int) -> bool:
-        """Reserves a version of a table; False when another writer has it."""
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_claims/{table}/{version}")
-        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        with _CLAIMING:
-            try:
-                files.create(path, False).close()
-            except Py4JJavaError as exc:
-                if "FileAlreadyExists" in exc.java_exception.getClass().getName():
-                    return False
-                raise
+        self.create(table, stored.drop(PART_COLUMN).schema)
+        self._follow(table)
         return True
 
-    def _next_version(self, table: str, previous: TableState | None) -> int:
-        """Claims the version after ``previous``, or raises when the table has moved on."""
-        version = (previous.version if previous else 0) + 1
-        while not self._claim(table, version):
-            given_up = time.monotonic() + CLAIM_TIMEOUT
-            while time.monotonic() < given_up:
-                self.reload()
-                current = self.state(table)
-                if current is not None and current.version >= version:
-                    raise TableChanged(f"{table} was switched to version {current.version} by another writer")
-                time.sleep(0.2)
-            version += 1  # its writer stopped before it registered anything
-        return version
-
-    def state(self, table: str) -> TableState | None:
-        """The committed state of a table, or None when it was never created."""
-        if self._states is None:
-            self._load_registry()
-        return self._states.get(table)
+    def create(self, table: str, schema: T.StructType) -> None:
+        """Defines an empty table unless there is one."""
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema if f.name != PART_COLUMN)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}, {PART_COLUMN} int) "
+                       f"USING parquet PARTITIONED BY ({PART_COLUMN}) LOCATION '{self.folder(table)}'")
+
+    def _follow(self, table: str) -> None:
+        """Shows the catalog the months that were written."""
+        self.spark.catalog.recoverPartitions(self.name(table))
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def months(self, table: str) -> set[int]:
+        """Months that the table has rows in, from its folders alone."""
+        rows = self.with_months(table).select(PART_COLUMN).distinct().collect()
+        return {r[PART_COLUMN] for r in rows}
+
+    def with_months(self, table: str, parts: list | None = None) -> DataFrame:
+        """The table's rows with their month key."""
+        if not self.exists(table):
+            raise LookupError(f"table {table!r} does not exist in {self.root}")
+        self.spark.catalog.refreshTable(self.name(table))  # another job may have loaded it
+        rows = self.spark.table(self.name(table))
+        return rows if parts is None else rows.where(F.col(PART_COLUMN).isin([p or NO_MONTH for p in parts]))
 
-    def exists(self, table: str) -> bool:
-        return self.state(table) is not None
+    def read(self, table: str, parts: list | None = None) -> DataFrame:
+        """The table's rows; ``parts`` limits the read to the folders of those months."""
+        return self.with_months(table, parts).drop(PART_COLUMN)
 
-    def commit(self, table: str, schema: T.StructType, entries: list[Entry], partitioned: bool,
-               previous: TableState | None, cursor: tuple[str | None, int] | None = None) -> TableState:
-        """Switches the table to ``entries`` by appending its next version to the registry.
+    def count(self, table: str) -> int:
+        return self.read(table).count() if self.exists(table) else 0
 
-        ``cursor`` — (new high-water mark, cumulative inserted rows) — is stored in the
-        same append, so the data and the load state change together.
-        """
-        version = self._next_version(table, previous)
-        now = _now()
-        schema_json = schema.json()
-        rows = [(table, "entry", version, partitioned, e.part, e.location, e.rows, schema_json, None, None, None, now)
-                for e in entries]
-        if not rows:  # an existing but empty table
-            rows = [(table, "entry", version, partitioned, None, None, 0, schema_json, None, None, None, now)]
-        new_cursor = self._cursor_row(table, cursor, now) if cursor is not None else None
-        if new_cursor is not None:
-            rows.append(new_cursor[0])
-        self._append(rows)
-        st = TableState(version, partitioned, schema, tuple(entries))
-        if self._states is not None:
-            self._states[table] = st
-        if new_cursor is not None and self._cursors is not None:
-            self._cursors[table] = new_cursor[1]
-        if table in self._offered:
-            self.offer(table)
-        return st
-
-    def _append(self, rows: list[tuple]) -> None:
-        (self.spark.createDataFrame(rows, REGISTRY_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._generation_path(self._generation)))
-        self._appended += 1
-
-    def _cursor_row(self, table: str, cursor: tuple[str | None, int], now: dt.datetime,
-                    status: str = "SUCCESS") -> tuple[tuple, Cursor]:
-        value, rows_loaded = cursor
-        prev = self.cursor(table)
-        version = (prev.version if prev else 0) + 1
-        row = (table, "cursor", version, None, None, None, None, None, value, rows_loaded, status, now)
-        return row, Cursor(table, value, rows_loaded, status, now, version)
-
-    # -- data -------------------------------------------------------------------
+    def write(self, table: str, rows: DataFrame, partitioning: Partitioning | None = None, append: bool = False,
+              sort_by: list[str] | None = None, metrics: dict[str, Column] | None = None) -> Written:
+        """Replaces the months that ``rows`` falls in, or with ``append`` adds to them.
 
-    def read(self, table: str, parts: list | None = None) -> DataFrame:
-        """The table's rows; ``parts`` limits the read to those partition values."""
-        st = self.state(table)
-        if st is None:
-            raise LookupError(f"table {table!r} does not exist in {self.root}")
-        return self.read_state(st, parts)
-
-    def read_state(self, st: TableState, parts: list | None = None) -> DataFrame:
-        wanted = None if parts is None else {None if p is None else str(p) for p in parts}
-        locations = [e.location for e in st.entries if wanted is None or e.part in wanted]
-        if not locations:
-            return self.spark.createDataFrame([], st.schema)
-        return self.spark.read.schema(st.schema).parquet(*locations)
-
-    def offer(self, table: str) -> None:
-        """Lets SQL in this session read the table as ``stored_<table>``, later loads by this object included."""
-        self.read(table).createOrReplaceTempView(f"stored_{table}")
-        self._offered.add(table)
-
-    def write_folder(self, table: str, df: DataFrame, partitioning: Partitioning | None,
-                     observe: Observation | None = None, exprs: list[Column] | None = None,
-                     sort_by: list[str] | None = None) -> list[Entry]:
-        """Writes ``df`` to a new folder of ``table`` and returns its entries (not yet committed).
-
-        With a partitioning the rows are split into one sub-folder per value. The number
-        of files follows the size of a month, not the number of tasks: without ``sort_by``
-        rows are rebalanced by partition, where adaptive execution splits a large month;
-        with ``sort_by`` a range partitioning on (partition, sort keys) does.
+        Other months stay. The number of files follows the size of a month, not the number
+        of tasks: rows are rebalanced by month, or dealt out by ranges of ``sort_by``, and
+        adaptive execution splits a large month. ``metrics`` are aggregates taken on the way.
         """
-        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
-        self.written.setdefault(table, []).append(folder)
-        out = df
-        if partitioning is not None:
-            out = out.withColumn(PART_COLUMN, partitioning(out).cast("int"))
-            if sort_by:
-                out = out.repartitionByRange(PART_COLUMN, *sort_by).sortWithinPartitions(PART_COLUMN, *sort_by)
-            else:
-                out = out.hint("rebalance", PART_COLUMN)
-        elif sort_by:
-            order = [F.col(c).asc_nulls_last() for c in sort_by]
+        out = rows.withColumn(PART_COLUMN, month_of(rows, partitioning))
+        if sort_by:
+            order = [F.col(PART_COLUMN), *(F.col(c).asc_nulls_last() for c in sort_by)]
             out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif partitioning is not None:
+            out = out.hint("rebalance", PART_COLUMN)
         # Metrics are observed in the writing stage itself, so a retried task counts once.
-        if observe is not None:
-            out = out.observe(observe, *exprs)
-        if partitioning is None:
-            counter = Observation()
-            out.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(folder)
-            return [Entry(None, folder, int(counter.get["rows"]))]
-        out.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(folder)
+        taken = Observation()
+        more = [metric.alias(label) for label, metric in (metrics or {}).items()]
+        out = out.observe(taken, F.count(F.lit(1)).alias("rows"), F.collect_set(PART_COLUMN).alias("parts"), *more)
+        writer = out.write.partitionBy(PART_COLUMN).option("partitionOverwriteMode", "dynamic")
+        writer.mode("append" if append else "overwrite").parquet(self.folder(table))
+        self.create(table, rows.schema)
+        self._follow(table)
+        found = taken.get
+        return Written(found["rows"], set(found["parts"]), {label: found[label] for label in metrics or {}})
+
+    def empty(self, table: str, parts: set[int]) -> None:
+        """Removes all rows of the months."""
+        columns = self.spark.table(self.name(table)).drop(PART_COLUMN).schema
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in columns)
+        for part in sorted(parts):
+            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION ({PART_COLUMN} = {part}) SELECT {nothing} WHERE false")
+
+    @contextmanager
+    def staged(self, rows: DataFrame, metrics: dict[str, Column]) -> Iterator[tuple[DataFrame, dict]]:
+        """``rows`` written aside once, with metrics to check before they enter a table.
+
+        The copy lies where no table reads it, and is removed at the end of the block.
+        """
+        folder, taken = f"{self.root}/_staged/{uuid.uuid4().hex}", Observation()
+        more = [metric.alias(label) for label, metric in metrics.items()]
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         try:
-            counts = (self.spark.read.parquet(folder).groupBy(PART_COLUMN).count().collect())
+            rows.observe(taken, F.count(F.lit(1)).alias("rows"), *more).write.parquet(folder)
+            yield self.spark.read.schema(rows.schema).parquet(folder), taken.get
+        finally:
+            path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    # -- load state ---------------------------------------------------------------
+
+    def _states(self, table: str | None = None) -> list[Cursor]:
+        try:
+            states = self.spark.read.schema(LOADS_SCHEMA).parquet(f"{self.root}/_loads/states")
         except AnalysisException as exc:
-            if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []  # nothing was written: the input had no rows
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return []
             raise
-        entries = []
-        for r in counts:
-            value = r[PART_COLUMN]
-            name = DEFAULT_PARTITION_NAME if value is None else str(value)
-            entries.append(Entry(None if value is None else str(value),
-                                 f"{folder}/{PART_COLUMN}={name}", int(r["count"])))
-        return entries
+        return [Cursor(*r) for r in (states if table is None else states.where(F.col("table_name") == table)).collect()]
 
-    # -- load state -------------------------------------------------------------
+    def load_state(self, table: str) -> Cursor | None:
+        """How far the loads of a table have come; status RUNNING when the last one did not finish."""
+        return next(iter(self._states(table)), None)
 
     def cursor(self, table: str) -> Cursor | None:
-        """The latest load state of a table, or None."""
-        if self._cursors is None:
-            self._load_registry()
-        return self._cursors.get(table)
+        """The state that the last finished load of a table left, or None."""
+        state = self.load_state(table)
+        return state if state and (state.status == "SUCCESS" or state.last_load_value) else None
 
     def save_cursor(self, table: str, value: str | None, rows_loaded: int, status: str = "SUCCESS") -> None:
-        """Stores a load state on its own (without a data change)."""
-        row, cur = self._cursor_row(table, (value, rows_loaded), _now(), status)
-        self._append([row])
-        if self._cursors is not None:
-            self._cursors[table] = cur
+        """Stores a load state in place of the table's previous one."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(value, rows_loaded, status, now, table)], LOADS_SCHEMA).coalesce(1)
+        writer = row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("table_name").parquet(f"{self.root}/_loads/states")
 
     def cursors(self) -> DataFrame:
         """Current load state: one row per loaded table."""
-        if self._cursors is None:
-            self._load_registry()
-        rows = [(c.table_name, c.updated_at, c.last_load_value, c.rows_loaded, c.status, c.updated_at)
-                for c in self._cursors.values()]
+        rows = [(c.table_name, c.updated_at, c.last_load_value, c.rows_loaded, c.status, c.updated_at) for c in self._states()]
         return self.spark.createDataFrame(rows, LOAD_CURSORS)
 
 
+def month_of(rows: DataFrame, partitioning: Partitioning | None) -> Column:
+    """The month key that each row is stored under."""
+    return F.lit(NO_MONTH) if partitioning is None else F.coalesce(partitioning(rows).cast("int"), F.lit(NO_MONTH))
+
+
 def by_month(column: str) -> Partitioning:
-    """Partition by the ``YYYYMM`` of a date column (NULL dates in their own partition)."""
+    """Partition by the ``YYYYMM`` of a date column (NULL dates in month 0)."""
     return lambda df: F.year(df[column]) * 100 + F.month(df[column])
 
 
@@ -392,7 +232,7 @@ def by_value(column: str) -> Partitioning:
     return lambda df: df[column]
 
 
-def by_month_within(column: str, first: int, last: int, default: int = 0) -> Partitioning:
+def by_month_within(column: str, first: int, last: int, default: int = NO_MONTH) -> Partitioning:
     """Months ``first``..``last`` get their own partition; every other row, NULL dates
     included, goes to the ``default`` partition."""
     def part(df: DataFrame) -> Column:

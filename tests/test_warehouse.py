@@ -5,6 +5,7 @@ at 02-10; the values identify the rows.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyhouse.warehouse.loads import (
     LoadError,
     full_load,
     incremental_load,
+    merge_files,
     partition_load,
     replace_partitions,
     require_rows,
@@ -58,11 +60,11 @@ def test_append_keeps_duplicates(wh, spark):
 
 
 def test_partition_replace_touches_one_month(wh, spark):
-    january = {e.location for e in wh.state("t").entries if e.part == "202101"}
+    january = wh.read("t", parts=[202101]).inputFiles()
     result = partition_load(wh, "t", rows(spark, [(5, d("02-28"), "c"), (6, d("03-01"), "d")]), "2021-02", MONTHLY)
     assert values(wh) == ["a", "c"]
     assert result.rows_outside == 1
-    assert january == {e.location for e in wh.state("t").entries if e.part == "202101"}
+    assert january == wh.read("t", parts=[202101]).inputFiles()
 
 
 def test_partition_replace_with_empty_month_changes_nothing(wh, spark):
@@ -91,13 +93,13 @@ def test_upsert_null_key_never_replaces(wh, spark):
 def test_upsert_key_changing_month_leaves_old_month_empty(wh, spark):
     upsert(wh, "t", rows(spark, [(1, d("02-12"), "c")]), ["key"], MONTHLY)
     assert values(wh) == ["b", "c", "n"]
-    assert "202101" not in wh.state("t").parts()
+    assert wh.months("t") == {202102}
 
 
 def test_truncate_first_replaces_and_keeps_cursor(wh, spark):
     upsert(wh, "t", rows(spark, [(9, d("01-01"), "z")]), ["key"], MONTHLY, truncate_first=True)
     assert values(wh) == ["z"]
-    assert wh.cursor("t")["last_load_value"] == "2021-02-10"
+    assert wh.cursor("t").last_load_value == "2021-02-10"
 
 
 def test_truncate_first_with_empty_batch_keeps_rows(wh, spark):
@@ -109,8 +111,8 @@ def test_incremental_load_after_cursor_and_rerun(wh, spark):
     source = rows(spark, [(3, d("02-10"), "late"), (4, None, "x"), (2, d("02-11"), "c")])
     r = incremental_load(wh, "t", source, ["key"], "date", MONTHLY)
     assert values(wh) == ["a", "c", "n"]
-    assert wh.cursor("t")["last_load_value"] == "2021-02-11"
-    assert wh.cursor("t")["rows_loaded"] == 4 and r.inserted == 1
+    assert wh.cursor("t").last_load_value == "2021-02-11"
+    assert wh.cursor("t").rows_loaded == 4 and r.inserted == 1
     again = incremental_load(wh, "t", source, ["key"], "date", MONTHLY)
     assert again.status == "no data" and values(wh) == ["a", "c", "n"]
 
@@ -118,7 +120,7 @@ def test_incremental_load_after_cursor_and_rerun(wh, spark):
 def test_cursor_state_survives_a_new_session_view(wh, spark):
     incremental_load(wh, "t", rows(spark, [(2, d("02-11"), "c")]), ["key"], "date", MONTHLY)
     reopened = Warehouse(spark, wh.root)
-    assert reopened.cursor("t")["last_load_value"] == "2021-02-11"
+    assert reopened.cursor("t").last_load_value == "2021-02-11"
     assert sorted(r["value"] for r in reopened.read("t").collect()) == ["a", "c", "n"]
 
 
@@ -128,7 +130,7 @@ def test_failed_load_keeps_old_rows_and_cursor(wh, spark):
     with pytest.raises(Exception):
         incremental_load(wh, "t", bad, ["key"], "date", MONTHLY)
     assert values(wh) == ["a", "b", "n"]
-    assert wh.cursor("t")["last_load_value"] == "2021-02-10"
+    assert wh.cursor("t").last_load_value == "2021-02-10"
 
 
 def test_required_columns_reject_the_load(wh, spark):
@@ -174,17 +176,45 @@ def test_upsert_with_non_null_keys_is_idempotent(wh, spark):
     assert sorted(tuple(r) for r in wh.read("t").collect() if r["key"] is not None) == once
 
 
-def test_compaction_keeps_state_and_reads_two_generations(wh, spark):
-    upsert(wh, "t", rows(spark, [(2, d("02-11"), "c")]), ["key"], MONTHLY)
-    wh.save_cursor("t", "2021-02-11", 4)
+@pytest.mark.parametrize("table_exists", [True, False])
+def test_load_stopped_before_its_cursor_is_repeated_once(wh, spark, table_exists):
+    table = "t" if table_exists else "new"
+    batch = rows(spark, [(None, d("02-11"), "p"), (2, d("02-11"), "c"), (None, d("03-01"), "q")])
+
+    def stop():
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        incremental_load(wh, table, batch, ["key"], "date", MONTHLY, after_data=stop)
+    assert (wh.cursor(table).last_load_value if table_exists else wh.cursor(table)) == ("2021-02-10" if table_exists else None)
+    for _ in range(2):
+        incremental_load(wh, table, batch, ["key"], "date", MONTHLY)
+        assert sorted(r["value"] for r in wh.read(table).collect()) == (["a", "c", "n", "p", "q"] if table_exists else ["c", "p", "q"])
+    assert wh.cursor(table).last_load_value == "2021-03-01"
+
+
+def test_writers_that_opened_early_lose_no_load(wh, spark):
+    writers = [Warehouse(spark, wh.root) for _ in range(6)]
+    with ThreadPoolExecutor(6) as pool:  # each loads a month of its own
+        list(pool.map(lambda i: replace_partitions(writers[i], "t", rows(spark, [(i + 10, d(f"{i + 3:02d}-01"), str(i))] * 2), [202103 + i], MONTHLY), range(6)))
+    upsert(writers[0], "t", rows(spark, [(2, d("02-11"), "c")]), ["key"], MONTHLY)
+    upsert(writers[1], "t", rows(spark, [(1, d("02-11"), "d")]), ["key"], MONTHLY)
+    for reader in (wh, writers[5], Warehouse(spark, wh.root)):
+        assert sorted(r["value"] for r in reader.read("t").collect()) == sorted([*"001122334455", "c", "d", "n"])
+
+
+def test_tables_are_found_by_a_catalog_that_forgot_them(wh, spark):
+    reopened = Warehouse(spark, wh.root, database=f"{wh.database}_again")
+    assert reopened.exists("t") and not reopened.exists("other")
+    assert sorted(r["value"] for r in reopened.read("t").collect()) == ["a", "b", "n"]
+
+
+def test_small_loads_leave_few_files(wh, spark):
+    for i in range(5):
+        upsert(wh, "t", rows(spark, [(i, d("02-11"), str(i))]), ["key"], MONTHLY)
+    assert len(wh.read("t", parts=[202102]).inputFiles()) == 1
+    for _ in range(3):
+        full_load(wh, "t", rows(spark, [(9, d("02-12"), "z")]), truncate=False, partitioning=MONTHLY)
     before = values(wh)
-    assert wh.compact()
-    upsert(wh, "t", rows(spark, [(8, d("03-01"), "e")]), ["key"], MONTHLY)
-    reopened = Warehouse(spark, wh.root)
-    assert sorted(r["value"] for r in reopened.read("t").collect()) == sorted(before + ["e"])
-    assert reopened.cursor("t")["last_load_value"] == "2021-02-11"
-    assert wh.compact() and wh.compact()
-    upsert(wh, "t", rows(spark, [(9, d("03-02"), "f")]), ["key"], MONTHLY)
-    reopened = Warehouse(spark, wh.root)
-    assert sorted(r["value"] for r in reopened.read("t").collect()) == sorted(before + ["e", "f"])
-    assert len(reopened._read_registry().inputFiles()) == 3  # two snapshots and one append
+    assert merge_files(wh, "t", most_files=2) == 1 and merge_files(wh, "t", most_files=2) == 0
+    assert values(wh) == before

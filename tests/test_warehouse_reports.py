@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.config import fresh_location
 from tallyhouse.jobs import planning, quality, stores, warehouse_reports
 from tallyhouse.operators import lookups
 from tallyhouse.operators.quality import QualityError
@@ -23,33 +24,19 @@ def test_overlapping_loads_keep_every_row(spark, any_dir):
     assert_same_bag(warehouse_reports.overlapping_backfill(spark, any_dir), any_dir, warehouse_reports.OVERLAPPING_BACKFILL_SQL)
 
 
-def test_two_writers_from_one_version(spark):
-    first = Warehouse.fresh(spark, "two-writers")
-    rows = spark.range(5).coalesce(1)
-    full_load(first, "t", rows)
-    second = Warehouse(spark, first.root)
-    assert second.state("t").version == 1
-    full_load(first, "t", spark.range(10, 11), truncate=False)
-    full_load(second, "t", spark.range(20, 21), truncate=False)
-    for reader in (second, Warehouse(spark, first.root)):
-        assert sorted(r.id for r in reader.read("t").collect()) == [0, 1, 2, 3, 4, 10, 20]
-
-
-def test_given_up_claims_and_stopped_compaction(spark, monkeypatch):
-    monkeypatch.setattr(store, "CLAIM_TIMEOUT", 0.1)
-    wh = Warehouse.fresh(spark, "claims")
-    full_load(wh, "t", spark.range(3))
-    assert wh._claim("t", 2)  # its writer stops here
-    # A compaction stopped half-way leaves a folder with unfinished files.
-    left = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{wh.root}/_registry/gen=1/_temporary/0")
-    left.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).mkdirs(left)
-    full_load(wh, "t", spark.range(7), truncate=False)
-    late = Warehouse(spark, wh.root)
-    late.state("t")
-    assert wh.compact()
-    full_load(late, "t", spark.range(1), truncate=False)  # appends to the older generation
-    assert Warehouse(spark, wh.root).read("t").count() == 11
-    assert wh.compact() and Warehouse(spark, wh.root).read("t").count() == 11
+def test_other_sessions_find_tables_and_reports(spark, any_dir):
+    assert_same_bag(warehouse_reports.shared_warehouse(spark, any_dir), any_dir, warehouse_reports.SHARED_WAREHOUSE_SQL)
+
+
+def test_views_show_later_loads_to_other_sessions(spark, small_dir):
+    root = fresh_location(spark, "later-load")
+    warehouse_reports.load_shared_warehouse(spark.newSession(), small_dir, root, "later_load")
+    reader = spark.newSession()
+    before = reader.sql("SELECT count(*), sum(revenue) FROM later_load.v_shop_daily").first()
+    loader = Warehouse(spark, root, "later_load")
+    full_load(loader, "checks", loader.read("checks").where("store = 'K101'"), partitioning=store.by_value("month"))
+    after = spark.newSession().sql("SELECT count(*), sum(revenue) FROM later_load.v_shop_daily").first()
+    assert 0 < after[0] < before[0] and after[1] < before[1]
 
 
 def test_every_month_is_reported(spark, tmp_path):
