@@ -162,6 +162,17 @@ class Warehouse:
         found = taken.get
         return Written(found["rows"], set(found["parts"]), {label: found[label] for label in metrics or {}})
 
+    def write_by_key(self, table: str, rows: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
+        """Stores rows distributed and sorted by ``key``, so that joins on it do not shuffle them; returns them.
+
+        ``buckets`` is the number of files, by default that of shuffle partitions. An earlier
+        table of that name is replaced.
+        """
+        count = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(count, key).write.mode("overwrite").format("parquet").bucketBy(count, key).sortBy(key)
+        writer.option("path", f"{self.folder(table)}-{uuid.uuid4().hex}").saveAsTable(self.name(table))
+        return self.spark.table(self.name(table))
+
     def empty(self, table: str, parts: set[int]) -> None:
         """Removes all rows of the months."""
         columns = self.spark.table(self.name(table)).drop(PART_COLUMN).schema
