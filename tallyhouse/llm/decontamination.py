@@ -112,7 +112,7 @@ def judged(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
         F.col("places").isNotNull(), F.flatten(F.transform("places", true_phrases))).alias("found"))
     return found.select(
         "row", "n_words",
-        F.coalesce(F.size(F.array_distinct(F.flatten("found.hit"))), F.lit(0)).cast("long").alias("n_hit"),
+        F.when(F.col("found").isNull(), 0).otherwise(F.size(F.array_distinct(F.flatten("found.hit")))).cast("long").alias("n_hit"),
         F.coalesce(F.array_sort(F.array_distinct(F.flatten("found.items"))), F.array()).alias("item_ids"))
 
 

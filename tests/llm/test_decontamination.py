@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from tallyhouse.llm import decontamination as dc
 
 DOCS = "doc_id long, text string, n_hit string"
@@ -48,7 +50,17 @@ def test_marks_match_brute_force(spark):
     assert sorted(map(tuple, got.collect()), key=key) == sorted(want, key=key)
 
 
-def test_clean_documents_stay_as_they_are(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_clean_documents_stay_as_they_are(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        check_clean_documents(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def check_clean_documents(spark):
     phrase = " ".join(f"q{i}" for i in range(10))
     rows = [(1, f"some words {phrase} more", "a"), (2, phrase.rsplit(" ", 1)[0], "b"), (3, None, None), (None, "no id", None)]
     docs = spark.createDataFrame(rows, DOCS)
