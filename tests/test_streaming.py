@@ -5,9 +5,13 @@ from pyspark.sql import functions as F
 from tallyhouse.config import fresh_location
 from tallyhouse.functions import dotted_to_date, yyyymmdd_to_date
 from tallyhouse.jobs.stores import agg_daily_traffic, agg_receipts_daily
+from tallyhouse.schemas import FEEDS
+from tallyhouse.streaming import deliveries
+from tallyhouse.streaming.coupons import LABELLED, start_labelling
 from tallyhouse.streaming.receipts import run_receipts_stream
 from tallyhouse.streaming.traffic import run_traffic_stream
 from tallyhouse.tables import read_feed
+from tallyhouse.warehouse.loads import full_load
 from tallyhouse.warehouse.store import Warehouse
 
 
@@ -38,3 +42,38 @@ def test_receipts_stream_equals_batch(spark, small_dir):
 def test_traffic_stream_equals_batch(spark, small_dir):
     got = _two_rounds(spark, small_dir, "traffic_frames", dotted_to_date("date"), lambda wh, src, ck: run_traffic_stream(wh, src, ck))
     assert bag(got.select("store_code", "date", "traffic_count")) == bag(agg_daily_traffic(spark, small_dir))
+
+
+def test_deliveries_load_each_file_once(spark, tmp_path):
+    """Made-up receipt lines; the second delivery brings a line from before the first one's last day."""
+    line = lambda bill, day: (f"{bill}-1", bill, 1, 5, "K1", day, 202101, None, 1, "1.00", None, 1)
+    deliver = lambda number, *lines: spark.createDataFrame(lines, FEEDS["receipt_lines"]).coalesce(1).write.parquet(f"{tmp_path}/in/delivery={number}")
+    wh = Warehouse.fresh(spark, "deliveries-test")
+    load = lambda: deliveries.load_deliveries(wh, f"{tmp_path}/in", wh.root + "/_checkpoint")
+    deliver(1, line(1, 20210110), line(1, 20210110), line(2, None))
+    load()
+    deliver(2, line(3, 20210105), line(4, 20210111))
+    for _ in range(2):
+        load()
+        assert sorted(tuple(r) for r in deliveries.delivery_report(wh).collect()) == [(1, 3, 0), (2, 2, 1)]
+    assert sorted(r.billnum for r in deliveries.delivered_receipts(wh).collect()) == [1, 1, 2, 3, 4]
+
+
+def test_labels_follow_a_renamed_store(spark, tmp_path):
+    wh = Warehouse.fresh(spark, "labels-test")
+    stores = lambda name: spark.createDataFrame([("K1", name), ("K1", None), ("K1", "z")], FEEDS["shops"])
+    full_load(wh, "stores", stores("Old"))
+    full_load(wh, "promos", spark.createDataFrame([("P", None, "002", None, None), ("P", None, "001", None, None)], FEEDS["promos"]))
+    full_load(wh, "promo_types", spark.createDataFrame([("001", "Sale")], "promo_type string, type_name string"))
+    arrive = lambda *rows: spark.createDataFrame(rows, FEEDS["coupons"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in")
+    arrive(("K1", 20210101, "1", "P", None, None), ("K9", None, "2", None, None, None))
+    query = start_labelling(wh, f"{tmp_path}/in", wh.root + "/_checkpoint")
+    try:
+        query.processAllAvailable()
+        full_load(wh, "stores", stores("New"))
+        arrive(("K1", 20210102, "3", "P", None, None))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r.coupon_number: (r.store_name, r.promo_type, r.promo_type_name) for r in wh.read(LABELLED).collect()}
+    assert got == {"1": ("Old", "001", "Sale"), "2": ("", "", ""), "3": ("New", "001", "Sale")}
