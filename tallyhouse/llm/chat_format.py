@@ -52,13 +52,18 @@ def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
 
 
 def mapping_for(schema: T.StructType) -> str:
-    """The mapping of the layout whose fields a table has; fields of no layout are ignored."""
-    known = {path for layout in LAYOUTS for path in layout}
+    """The mapping of the layout whose fields a table has all of.
+
+    Of several layouts the one with most fields counts, then the one listed first. Further
+    fields are ignored, also those that other layouts know.
+    """
     by_print = {fingerprint(layout): mapping for layout, mapping in LAYOUTS.items()}
-    paths = [path for path in field_paths(schema) if path in known]
-    if fingerprint(paths) not in by_print:
-        raise ValueError(f"no chat layout has the fields {sorted(paths)}")
-    return by_print[fingerprint(paths)]
+    paths = field_paths(schema)
+    for layout in sorted(LAYOUTS, key=len, reverse=True):
+        own = fingerprint([path for path in paths if path in layout])
+        if own == fingerprint(layout):
+            return by_print[own]
+    raise ValueError(f"no chat layout has its fields among {sorted(paths)}")
 
 
 def canonical_turns(records: DataFrame, id_column: str = "conv_id") -> DataFrame:

@@ -44,3 +44,12 @@ def test_order_nulls_and_repeats(spark):
     assert got[1][0] == [("user", "first"), ("", ""), ("assistant", "b"), ("assistant", "b")]
     assert got[1][1] == ["b", "b"] and got[None][0] == [("user", "no id")]
     assert cf.format_chats(cf.canonical_turns(turns.limit(0))).count() == 0
+
+
+def test_fields_of_other_layouts_do_no_harm(spark):
+    """Made-up turns with columns that other layouts use."""
+    extra = ["prompt", "response", "input", "output", "instruction", "messages"]
+    rows = spark.createDataFrame([(1, 0, "user", "hi", *extra)], f"conv_id long, turn int, role string, text string, {', '.join(f'{c} string' for c in extra)}")
+    assert [tuple(r) for r in cf.canonical_turns(rows).collect()] == [(1, 0, "user", "hi")]
+    pair = spark.createDataFrame([(1, "a", "b", "c")], "conv_id long, prompt string, response string, input string")
+    assert [r.text for r in cf.canonical_turns(pair).orderBy("turn").collect()] == ["a", "b"]
