@@ -128,32 +128,40 @@ def upsert(wh: Warehouse, table: str, source: DataFrame, keys: list[str],
     if use_cursor:
         new = _after(cursor_col, source.schema[cursor_col].dataType, mark)
         batch, metrics = source.where(new), {"cursor": F.max(cursor_col).cast("string")}
-    _require(table, batch, required)
 
-    stopped = store_cursor and state is not None and state.status == "RUNNING"
-    if store_cursor and not stopped:
-        wh.save_cursor(table, mark, loaded_before, status="RUNNING")
+    def begin() -> bool:
+        """Notes that the load runs; True when the one before it did not finish."""
+        stopped = store_cursor and state is not None and state.status == "RUNNING"
+        if store_cursor and not stopped:
+            wh.save_cursor(table, mark, loaded_before, status="RUNNING")
+        return stopped
+
     deleted = 0
     if not wh.exists(table):
+        _require(table, batch, required)
+        begin()
         written = wh.write(table, batch, partitioning, metrics=metrics)
         inserted, found = written.rows, written.metrics
     else:
-        with_months = batch.withColumn(PART_COLUMN, month_of(batch, partitioning))
-        with wh.staged(with_months, metrics | {"parts": F.collect_set(PART_COLUMN)}) as (rows, found):
+        metrics |= {"parts": F.collect_set(PART_COLUMN), "incomplete": F.count_if(_any_null(required) if required else F.lit(False))}
+        with wh.staged(batch.withColumn(PART_COLUMN, month_of(batch, partitioning)), metrics) as (rows, found):
+            if found["incomplete"]:
+                raise LoadError(f"{table}: {found['incomplete']} rows with NULL in {required}")
             inserted = found["rows"]
-            if inserted and truncate_first:
+            if not inserted:
+                return LoadResult(table, "no data")
+            stopped = begin()
+            if truncate_first:
                 replace_table(wh, table, rows.drop(PART_COLUMN), partitioning)
-            elif inserted:
+            else:
                 deleted = _merge(wh, table, rows, set(found["parts"]), keys, new if stopped else None)
     if after_data is not None:
         after_data()
     cursor = found.get("cursor")
     if store_cursor:
         cursor = (cursor_value() if cursor_value else cursor) or mark
-        wh.save_cursor(table, cursor if inserted else mark, loaded_before + inserted)
-    if not inserted:
-        return LoadResult(table, "no data")
-    return LoadResult(table, "loaded", inserted=inserted, deleted=deleted, cursor=cursor)
+        wh.save_cursor(table, cursor, loaded_before + inserted)
+    return LoadResult(table, "loaded" if inserted else "no data", inserted=inserted, deleted=deleted, cursor=cursor)
 
 
 def _merge(wh: Warehouse, table: str, batch: DataFrame, parts: set[int], keys: list[str], left_over: Column | None) -> int:
