@@ -10,13 +10,16 @@ two sides has its outer end at most ``max_bits`` beyond the cut, so copying that
 shell inside brings every linked pair together on at least one side. The upper levels are
 chosen on a bounded sample and deal the fingerprints out to shards; each shard then goes
 on splitting by itself. The sample only decides how even the shards are.
+
+Where fingerprints crowd around a common one no cut parts them. Such a crowd is grouped by
+the values half-way between two near fingerprints instead, in time linear in its size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
@@ -80,15 +83,17 @@ def sides(points: np.ndarray, vantage: np.uint64, cut: int, max_bits: int) -> tu
     return np.flatnonzero(d <= cut + max_bits), np.flatnonzero(d > cut)
 
 
-def plan_shards(sample: np.ndarray, total: int, max_bits: int) -> list[tuple]:
-    """Upper levels as nodes ``(vantage, cut, inner, outer)`` or ``()`` for a shard."""
+def plan_shards(sample: np.ndarray, total: int, max_bits: int) -> list[tuple | None]:
+    """Upper levels as nodes ``(vantage, cut, inner, outer)``, ``()`` for a shard or None for a crowd."""
     rng, nodes = np.random.default_rng(7), []
     most = max(32, SHARD_SIZE * len(sample) / max(1, total))
 
     def grow(points: np.ndarray) -> int:
         nodes.append(())
         at = len(nodes) - 1
-        split = best_cut(points, max_bits, rng) if len(points) > most else None
+        if len(points) <= most:
+            return at
+        split = nodes[at] = best_cut(points, max_bits, rng)
         if split:
             inner, outer = sides(points, split[0], split[1], max_bits)
             nodes[at] = (split[0], split[1], grow(points[inner]), grow(points[outer]))
@@ -147,6 +152,25 @@ def shard_links(points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
 
 
+def crowd_links(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``(a, b)`` spanning all near pairs of ``prints(fingerprint)``, without comparing pairs.
+
+    Between two near fingerprints lies a value that differs from one in at most half of
+    ``max_bits`` bits, rounded down, and from the other in at most the rest. So each
+    fingerprint is listed under all values that near, and every value links what it lists:
+    never more than there are such changes of one value.
+    """
+    def change(bits: tuple[int, ...]) -> Column:
+        mask = sum(1 << b for b in bits)
+        return F.struct(F.lit(mask - (mask >> 63 << 64)).cast("long").alias("mask"), F.lit(len(bits) <= max_bits // 2).alias("near"))
+
+    changes = [change(bits) for size in range((max_bits + 1) // 2 + 1) for bits in combinations(range(64), size)]
+    listed = prints.select("fingerprint", F.explode(F.array(*changes)).alias("change")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change.mask")).alias("value"), "change.near")
+    shared = listed.groupBy("value").agg(F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("a"), F.collect_set("fingerprint").alias("all"))
+    return shared.where("a is not null and size(all) > 1").select("a", F.explode("all").alias("b")).where("a != b")
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """``prints(fingerprint)``, each once, to links ``(a, b)`` spanning all near pairs."""
     total = prints.count()
@@ -166,7 +190,12 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
         return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     dealt = prints.mapInPandas(to_shards, "shard int, fingerprint long")
-    return dealt.groupBy("shard").applyInPandas(within, "a long, b long")
+    crowds = [shard for shard, node in enumerate(nodes) if node is None]
+    if not crowds:
+        return dealt.groupBy("shard").applyInPandas(within, "a long, b long")
+    dealt, crowded = stored(dealt, "print-shards"), F.col("shard").isin(crowds)
+    apart = dealt.where(~crowded).groupBy("shard").applyInPandas(within, "a long, b long")
+    return apart.union(crowd_links(dealt.where(crowded).select("fingerprint"), max_bits))
 
 
 def group_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:

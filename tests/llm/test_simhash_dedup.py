@@ -34,6 +34,23 @@ def test_shards_find_every_near_pair():
     assert plain_union(links, points) == want
 
 
+def test_crowds_are_grouped_without_comparing_pairs(spark):
+    rng = np.random.default_rng(4)
+    flips = (np.uint64(1) << rng.integers(0, 64, (100_000, 4)).astype(np.uint64))
+    points = np.unique(np.bitwise_xor.reduce(flips, axis=1) ^ np.uint64(2**63 + 12345)).view(np.int64)
+    assert None in sd.plan_shards(points.view(np.uint64)[:60_000], len(points), 2)
+    frame = spark.createDataFrame([(int(p),) for p in points], "fingerprint long")
+    assert connected_components(sd.near_links(frame, 2)).groupBy("root").count().count() == 1
+
+    some = points[rng.choice(len(points), 400, replace=False)]
+    few = spark.createDataFrame([(int(p),) for p in some], "fingerprint long")
+    for max_bits in (1, 2, 3):
+        links = [tuple(r) for r in sd.crowd_links(few, max_bits).collect()]
+        assert all(((a ^ b) & (2**64 - 1)).bit_count() <= max_bits for a, b in links)
+        near = [(a, b) for a in some.tolist() for b in some.tolist() if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits]
+        assert plain_union(links, some) == plain_union(near, some)
+
+
 def plain_union(pairs, ids):
     parent = {int(i): int(i) for i in ids}
 
