@@ -34,5 +34,18 @@ def test_shards_far_apart(spark, monkeypatch):
     assert got == {i: (int(i in (3, 450)), 3 if i == 450 else i) for i in range(451)}
 
 
+def test_clustered_vectors_are_sent_to_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(ed, "SHARD_ROWS", 50)
+    rng = np.random.default_rng(2)
+    sent = {}
+    for clusters in (20, 80):  # as many more vectors as clusters
+        points = np.repeat(rng.normal(size=(clusters, 32)), 50, axis=0) + rng.normal(size=(clusters * 50, 32)) * 0.02
+        rows = [(i, v.tolist(), 1, 32, clusters) for i, v in enumerate(points)]
+        frame = spark.createDataFrame(rows, "vec long, vector array<double>, label int, length int, shards int")
+        at = ed.shards_reached(ed.cells_of(frame), 0.93, *(frame[c] for c in ("label", "vector", "shards", "vec")))
+        sent[clusters] = sum(len(r.at.others) for r in frame.select(at.alias("at")).collect()) / len(rows)
+    assert sent[80] < 1.5 * sent[20] < 0.2 * 80
+
+
 def test_empty_table(spark):
     assert ed.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.93).count() == 0
