@@ -6,16 +6,14 @@ search reads: for every phrase its two rarest ones, by their counts over all doc
 A phrase's lists are intersected from the rarest on, each position shifted by the term's
 offset in the phrase, and the few places left are compared word by word.
 
-Postings stay beside their documents and are never gathered by term, so a very frequent
-word is spread like the documents are. The benchmark is the query set: it is handled in
-blocks of bounded size, which is what makes broadcasting a block safe.
+One index serves the whole benchmark, however large: the documents are read once to count
+terms, once to write the postings and once to compare. The benchmark's own tables are stored
+before they are joined, so Spark knows their size: it broadcasts small ones, and postings
+then stay beside their documents; larger ones are joined by shuffles.
 """
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from tallyhouse.llm.common import ascii_lower, stored
 
 #: All of ASCII but digits and lower-case letters ends a word.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-BLOCK_BYTES = 16 << 20  # phrase text that is broadcast at once
+QUERY_BYTES = 16 << 20  # words of proximity queries that are broadcast
 
 
 def words_of(text: Column) -> Column:
@@ -43,26 +41,32 @@ def phrases_of(items: DataFrame, window: int) -> DataFrame:
             .select(F.monotonically_increasing_id().alias("phrase"), "words", "items"))
 
 
+def document_key(docs: DataFrame) -> Column:
+    """Tells documents apart, with or without an id. Those that share a key are still compared each by its own text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """How often each of ``terms(term)`` occurs in ``docs(text)``; absent ones are left out."""
-    return (docs.select(F.explode(words_of(F.col("text"))).alias("term"))
-            .join(F.broadcast(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses")))
+    return (docs.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
+            .join(terms, "term", "left_semi"))
 
 
-def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """The index: ``(doc_id, term, position)`` of every use of ``terms(word, term)``."""
-    return (docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("position", "word"))
-            .join(F.broadcast(terms), "word").select("doc_id", "term", "position"))
+def postings(docs: DataFrame, doc: Column, terms: DataFrame) -> DataFrame:
+    """The index: ``(doc, term, position)`` of every use of ``terms(word, term)``."""
+    return (docs.select(doc.alias("doc"), F.posexplode(words_of(F.col("text"))).alias("position", "word"))
+            .join(terms, "word").select("doc", "term", "position"))
 
 
-def block_places(docs: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Where a block's phrases may start: ``(doc_id, position, candidates)``.
+def phrase_places(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """Where phrases may start: ``(doc, places)``, each a ``position`` with its ``candidates``.
 
     Both of a phrase's two rarest terms stand at their places there. ``candidates`` are
     the phrases with these terms, each with its offset from ``position``.
     """
+    phrases = stored(phrases_of(items, window), "phrases")
     uses = phrases.select("phrase", F.posexplode("words").alias("offset", "term"))
-    counts = stored(term_counts(docs, uses.select("term").distinct()).select(
+    counts = stored(term_counts(docs, stored(uses.select("term").distinct(), "terms")).select(
         "term", "uses", F.monotonically_increasing_id().alias("id")), "term-counts")
     ranked = uses.join(counts, "term", "left").groupBy("phrase").agg(
         F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "offset", "id"))).alias("terms"))
@@ -76,29 +80,19 @@ def block_places(docs: DataFrame, phrases: DataFrame) -> DataFrame:
         .withColumn("plan", F.monotonically_increasing_id()), "phrase-plans")
 
     wanted = plans.select(F.explode(F.array("first", "then")).alias("id")).distinct()
-    index = stored(postings(docs, wanted.join(counts, "id").select(F.col("term").alias("word"), F.col("id").alias("term"))), "postings")
-    keys = plans.select("plan", F.col("first").alias("term"), "then", "apart")
-    start = index.join(F.broadcast(keys), "term").select(
-        F.col("doc_id").alias("in_doc"), "plan", F.col("then").alias("other"), F.col("position").alias("at"), (F.col("position") + F.col("apart")).alias("other_at"))
-    both = start.join(index, F.col("in_doc").eqNullSafe(F.col("doc_id")) & (F.col("other") == F.col("term")) & (F.col("other_at") == F.col("position")))
-    return (both.select("doc_id", "plan", F.col("at").alias("position")).distinct()
-            .join(F.broadcast(plans.select("plan", "candidates")), "plan").select("doc_id", "position", "candidates"))
-
-
-def phrase_places(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """``(doc_id, places)``: possible phrase starts in the documents, to be compared."""
-    phrases = stored(phrases_of(items, window), "phrases")
-    size = phrases.agg(F.sum(F.octet_length(F.array_join("words", " ")))).first()[0] or 0
-    blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    found = [block_places(docs, phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block)) for block in range(blocks)]
-    places = reduce(DataFrame.union, found)
-    return stored(places.groupBy("doc_id").agg(F.collect_list(F.struct("position", "candidates")).alias("places")), "phrase-places")
+    terms = stored(wanted.join(counts, "id").select(F.col("term").alias("word"), F.col("id").alias("term")), "chosen-terms")
+    index = stored(postings(docs, document_key(docs), terms), "postings")
+    start = index.join(plans.select("plan", F.col("first").alias("term"), "then", "apart"), "term").select(
+        "doc", "plan", F.col("then").alias("term"), F.col("position").alias("at"), (F.col("position") + F.col("apart")).alias("position"))
+    both = start.join(index, ["doc", "term", "position"], "left_semi").select("doc", "plan", F.col("at").alias("position")).distinct()
+    places = both.join(plans.select("plan", "candidates"), "plan")
+    return stored(places.groupBy("doc").agg(F.collect_list(F.struct("position", "candidates")).alias("places")), "phrase-places")
 
 
 def judged(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """``(row, n_words, n_hit, item_ids)``; ``row`` is the whole document as a struct."""
-    places = phrase_places(docs, items, window).select(F.col("doc_id").alias("place doc"), F.col("places").alias("place list"))
-    joined = docs.join(places, F.col("doc_id").eqNullSafe(F.col("place doc")), "left")
+    places = phrase_places(docs, items, window).select(F.col("doc").alias("place doc"), F.col("places").alias("place list"))
+    joined = docs.join(places, document_key(docs) == F.col("place doc"), "left")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     with_words = joined.select(row, words_of(F.col("text")).alias("all"), F.col("place list").alias("places"))
 
@@ -141,16 +135,17 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> Da
 def proximity_matches(docs: DataFrame, queries: DataFrame, span: int) -> DataFrame:
     """Documents where all words of a query stand within ``span`` words, in any order.
 
-    ``queries(query_id, text)`` is a small query set (broadcast, so at most ``BLOCK_BYTES``
+    ``queries(query_id, text)`` is a small query set (broadcast, so at most ``QUERY_BYTES``
     of text; more raises). Returns ``(query_id, doc_id, position)`` with the first such
     place. Queries without words match nothing; a repeated word needs one occurrence.
     """
     terms = queries.select("query_id", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
     size = terms.agg(F.sum(F.octet_length("word"))).first()[0] or 0
-    if size > BLOCK_BYTES:
-        raise ValueError(f"the queries hold {size} bytes of words; at most {BLOCK_BYTES} are searched at once")
+    if size > QUERY_BYTES:
+        raise ValueError(f"the queries hold {size} bytes of words; at most {QUERY_BYTES} are searched at once")
     needs = terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("needed"))
-    index = postings(docs, terms.select("word", F.col("word").alias("term")).distinct())
+    words = terms.select("word", F.col("word").alias("term")).distinct()
+    index = postings(docs, docs["doc_id"], F.broadcast(words)).withColumnRenamed("doc", "doc_id")
     uses = index.join(F.broadcast(terms.withColumnRenamed("word", "term")), "term")
     reach = (Window.partitionBy("query_id", "doc_id").orderBy("position").rangeBetween(0, span - 1))
     return (uses.withColumn("seen", F.size(F.collect_set("term").over(reach)))

@@ -27,7 +27,17 @@ def plain_marks(text, items, window=10):
     return len(words), len(hit), sorted(found)
 
 
-def test_marks_match_brute_force(spark):
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_marks_match_brute_force(spark, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)  # -1: as for a very large benchmark
+    try:
+        check_marks(spark)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def check_marks(spark):
     rng = random.Random(5)
     vocabulary = ["the", "of", "And", "ÉTÉ", "été", "a1", "x"] + [f"w{i}" for i in range(30)]
     text = lambda n: rng.choice([" ", ", ", "\n"]).join(rng.choices(vocabulary, k=n))
