@@ -29,16 +29,19 @@ START, END, VERSION = b"TOKS", b"SKOT", 1
 RANK_BITS = 512
 TOKENS_PER_FILE = 4 << 20
 CACHED_WORDS = 500_000
+#: Case, blanks, accents, marks and scripts in which tokenizers differ.
+PROBE = "Ab  ab\n ab ÉTÉ été e\u0301 naïve 漢字 हिन्दी can't x.y, 12 a"
 NO_ID = -(2**63)  # stands for a NULL document id
 
 
 class WordTokens(dict):
-    """Token ids of words, for tokenizers that fold case and drop white space.
+    """Token ids of texts, put together from those of their words where that is right.
 
-    Such a tokenizer gives a text the ids of its words one after the other, so each word
-    is encoded once per worker. Plain words go to the tokenizer's model directly, all
-    others, and texts with special tokens, through the whole tokenizer. Values are ids as
-    32-bit little-endian bytes.
+    A tokenizer that folds case and drops white space gives a text the ids of its words one
+    after the other, so each word is encoded once per worker. Plain words go to the
+    tokenizer's model directly, all others, and texts with special tokens, through the whole
+    tokenizer. A tokenizer that treats ``PROBE`` in another way gets whole texts. Values are
+    ids as 32-bit little-endian bytes.
     """
 
     def __init__(self, path: str):
@@ -48,6 +51,7 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters: dict[int, str] = {}
+        self.by_words = self.tokenizer.pre_tokenizer is not None and self.joined(PROBE.lower()) == self.whole(PROBE)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -72,8 +76,11 @@ class WordTokens(dict):
 
     def encode(self, text: str) -> bytes:
         lowered = text.encode().lower().decode()  # A-Z only
-        if any(token in lowered for token in self.special):
+        if not self.by_words or any(token in lowered for token in self.special):
             return self.whole(text)
+        return self.joined(lowered)
+
+    def joined(self, lowered: str) -> bytes:
         return b"".join([self[word] for word in lowered.replace("\n", " ").split(" ")])
 
 
@@ -194,10 +201,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pd.DataFrame({"file": name, "doc_id": file.doc_ids, "within": starts[:-1], "n_tokens": np.diff(starts), "ids_crc32": sums})
 
+    def heads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            files = [(name, TokenFile(content)) for name, content in zip(batch["path"], batch["content"]) if len(content)]
+            yield pd.DataFrame([(name, file.n_tokens, file.doc_ids[0]) for name, file in files], columns=["file", "size", "first"])
+
     schema = "file string, doc_id long, within long, n_tokens long, ids_crc32 long"
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     rows = files.mapInPandas(decoded, schema)
-    sizes = rows.groupBy("file").agg(F.sum("n_tokens").alias("size"), F.min("doc_id").alias("first"))
+    sizes = files.mapInPandas(heads, "file string, size long, first long")
     before = Window.orderBy("first", "file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     offsets = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     named = F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")

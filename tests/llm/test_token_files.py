@@ -19,8 +19,11 @@ def test_every_token_is_read_directly():
         tf.TokenFile(b"TOKS cut off")
 
 
-def test_word_by_word_equals_the_whole_text():
-    whole, words = Tokenizer.from_file(TOKENIZER), tf.word_tokens(TOKENIZER)
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_word_by_word_equals_the_whole_text(name):
+    path = tf.tokenizer_file(name)
+    whole, words = Tokenizer.from_file(path), tf.word_tokens(path)
+    assert words.by_words == (path == TOKENIZER)
     texts = ["It's The end. It's, like, 42nd...", "ÉTÉ été été naïve x\ty", "<|endoftext|> a<|ENDOFTEXT|>b", "ΟΔΟΣ ß İx ǅ İ.",
              "한 한국 日本語,", "\x1c a\x1fb  c", " .. ,a., 3.14 don't DON'T", "", "👩‍👩‍👧 ok", "Straße, größer."]
     for text in texts:
