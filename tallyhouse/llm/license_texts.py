@@ -1,7 +1,8 @@
 """Texts by which licenses are known: short notices, file headers and whole licenses.
 
-``NOTICES`` has them by name: ``MIT`` is a sentence that names the license, ``MPL-2.0-header``
-the header of a file under it, ``MIT-text`` the license itself. ``TELLING`` has the phrases
+``NOTICES`` has them by name: ``MIT`` is a sentence that names the license, ``GPL-3.0-short`` a
+shorter one, ``MIT-title`` its name alone, ``MIT-tag`` a tag for tools, ``MPL-2.0-header`` the
+header of a file under it, ``MIT-text`` the license itself. ``TELLING`` has the phrases
 that tell a text from those of other licenses.
 """
 
@@ -34,6 +35,16 @@ SENTENCES = {
        for name, (kind, version) in GNU.items()},
     **{f"CC-{kind}-4.0": (f"Licensed under CC {kind} 4.0.", f"CC {kind} 4.0") for kind in COMMONS},
 }
+#: The same without the word "version", as most readme files have it.
+SHORT = {
+    "Apache-2.0": ("Licensed under the Apache License 2.0.", "Apache License 2.0"),
+    "MPL-2.0": ("Licensed under the Mozilla Public License 2.0.", "Mozilla Public License 2.0"),
+    "EPL-2.0": ("Licensed under the Eclipse Public License 2.0.", "Eclipse Public License 2.0"),
+    **{name: (f"Licensed under the {PUBLIC.format(kind)} v{version}.", f"{PUBLIC.format(kind)} v{version}") for name, (kind, version) in GNU.items()},
+}
+#: Titles that stand for the license on a line of their own.
+BARE = {"MIT": "MIT License", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License",
+        "Apache-2.0": "Apache License 2.0"}
 HEADERS = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
@@ -78,6 +89,10 @@ TITLES = {
 }
 TEXTS = {name: ((files(__package__) / "licenses" / f"{name}.txt").read_text(encoding="utf-8"), title) for name, title in TITLES.items()}
 
-KNOWN = SENTENCES | {f"{name}-header": own for name, own in HEADERS.items()} | {f"{name}-text": own for name, own in TEXTS.items()}
+#: Tags by which tools know the license of a file.
+TAGS = {name: (f"SPDX-License-Identifier: {name}", f"Identifier: {name}") for name in SENTENCES | TITLES if name != "BSD"}
+
+KINDS = {"short": SHORT, "title": {name: (title, title) for name, title in BARE.items()}, "tag": TAGS, "header": HEADERS, "text": TEXTS}
+KNOWN = SENTENCES | {f"{name}-{kind}": own for kind, notices in KINDS.items() for name, own in notices.items()}
 NOTICES = {name: own[0] for name, own in KNOWN.items()}
 TELLING = {name: own[1:] for name, own in KNOWN.items()}

@@ -55,3 +55,21 @@ def test_whole_licenses_and_headers():
         assert [(f[0], f[1]) for f in found] == [(name, 1.0)], name
     opening = known["MIT-text"][:30]
     assert ls.find_notices(around + opening + around, known, 0.8, telling) == []
+
+
+def test_usual_wordings_and_denials(spark):
+    # Sentences made up for the test.
+    texts = {"This project is licensed under the MIT License - see LICENSE.": ["MIT"],
+             "Licensed under the Apache License 2.0": ["Apache-2.0-short"],
+             "Licensed under the GNU General Public License v3.0": ["GPL-3.0-short"],
+             "Licensed under the GNU Lesser General Public License v3.0": ["LGPL-3.0-short"],
+             "# Name\n\nThe MIT License (MIT)\n\nCopyright 2020": ["MIT-title"],
+             "MIT License": ["MIT-title"],
+             "Many projects choose the MIT License because it is short.": [],
+             "// SPDX-License-Identifier: GPL-2.0-only\nint main;": ["GPL-2.0-tag"],
+             "Not released under the MIT License.": [],
+             "This code isn't licensed under the MIT License.": [],
+             "It is no longer released under the MIT License. It is released under the ISC License.": ["ISC"],
+             "Released under the MIT License. Parts are released under the BSD License, others under none.": ["MIT", "BSD"]}
+    rows = ls.scan_licenses(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    assert {r.text: [x.name for x in r.licenses] for r in rows} == texts
