@@ -1,7 +1,11 @@
 import base64
+import gzip
 import hashlib
+import io
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, warc
 
@@ -30,7 +34,22 @@ def test_archives_round_trip(spark, tmp_path):
 
 def test_cut_off_archives_are_noticed(spark, tmp_path):
     with pytest.raises(ValueError):
-        list(warc.parse(b"WARC/1.1\r\nWARC-Type: request\r\nContent-Length: 50\r\n\r\nshort\r\n\r\n"))
+        list(warc.parse(io.BytesIO(b"WARC/1.1\r\nWARC-Type: request\r\nContent-Length: 50\r\n\r\nshort\r\n\r\n")))
     none = spark.createDataFrame([], "page_id long, url string, html string")
     warc.write_archives(none, str(tmp_path / "none"))
     assert warc.captures(warc.read_archives(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_archives_are_bounded_by_bytes(spark, tmp_path):
+    draw = random.Random(3)
+    pages = [(i, "http://h", "%x" % draw.getrandbits(8 * size)) for i, size in enumerate([2_000] * 60 + [90_000])]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("x")).withColumn("row", F.lit(1))
+    warc.write_archives(df, str(tmp_path / "small"), archive_bytes=20_000)
+    files = [file.read_bytes() for file in (tmp_path / "small").glob("part-*") if file.stat().st_size]
+    assert len(files) > 5 and sorted(map(len, files))[-2] < 25_000
+    for data in files:
+        # Each record can be unpacked on its own.
+        member = data[data.rindex(b"\x1f\x8b\x08", 0, -len(warc.END)):]
+        assert data.endswith(warc.END) and gzip.decompress(member).startswith(b"WARC/1.1\r\nWARC-Type: metadata")
+    rows = warc.captures(warc.read_archives(spark, str(tmp_path / "small"))).collect()
+    assert sorted(bytes(r.response.payload).decode() for r in rows) == sorted(html for _, _, html in pages)
