@@ -16,7 +16,8 @@ from tallyhouse.llm.common import read_table, stored
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled ones."""
     model = jobs.quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return quality_classifier.with_quality(docs, model, "quality score").where("`quality score` >= 0.5").drop("quality score")
+    score = max(docs.columns, key=len) + " score"  # longer than any name, so no column of the documents is replaced
+    return quality_classifier.with_quality(docs, model, score).where(f"`{score}` >= 0.5").drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
