@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import text_to_decimal
 
+# Receipt lines that one task pairs.
+LINES_PER_TASK = 250_000
+
 
 def products_bought_together(lines: DataFrame) -> DataFrame:
     """Every pair of products found on one receipt, with its lift over chance.
 
     Lines are shuffled once, by receipt: removing repeats and both sides of the pairing
-    use that partitioning. A receipt holds a product however often it is listed.
+    use that partitioning. A receipt holds a product however often it is listed. The number
+    of tasks follows the number of lines, so that the memory of a task does not grow with it.
     """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, lines.count() // LINES_PER_TASK + 1)
     baskets = (lines.where("material is not null").select("billnum", "material")
-               .repartition("billnum").distinct())
+               .repartition(tasks, "billnum").distinct())
     pairs = (baskets.withColumnRenamed("material", "material_a")
              .join(baskets.withColumnRenamed("material", "material_b"), "billnum")
              .where("material_a < material_b").groupBy("material_a", "material_b")

@@ -23,3 +23,11 @@ def test_classes_by_share_of_the_group(spark):
 def test_pairs_count_receipts_not_lines(spark):
     lines = spark.createDataFrame([(1, 7), (1, 7), (1, 5), (2, 5), (3, None)], "billnum long, material long")
     assert [tuple(r) for r in assortment.products_bought_together(lines).collect()] == [(5, 7, 1, 2, 1, 1.0)]
+
+
+def test_pairing_tasks_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(assortment, "LINES_PER_TASK", 10)
+    lines = spark.range(1000).selectExpr("id div 2 AS billnum", "id % 2 AS material")
+    pairs = assortment.products_bought_together(lines)
+    assert ", 101), REPARTITION_BY_NUM" in pairs._jdf.queryExecution().toString()
+    assert [tuple(r) for r in pairs.collect()] == [(0, 1, 500, 500, 500, 1.0)]
