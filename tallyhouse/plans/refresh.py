@@ -9,7 +9,8 @@ Every step is safe to repeat: staging, cleansing, dimensions, marts and serving
 copies are rebuilt whole and replaced on success; facts load only rows after their
 stored cursors, which move after the data. A run stopped at any point
 and started again therefore ends with the tables of one uninterrupted run, and a
-second run on unchanged feeds changes no data.
+second run on unchanged feeds changes no data. A run may also go on where a stopped
+one ended (``resume``) instead of repeating its finished steps.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tallyhouse.schemas import FEEDS, STG_TRAFFIC
 from tallyhouse.sources.staging import Feed, StageError, stage_best_effort, stage_strict
 from tallyhouse.warehouse.catalog import FACTS
 from tallyhouse.warehouse.loads import LoadError, incremental_load, require_rows
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import NO_MONTH, Warehouse
 
 CSV_FEEDS = ("receipt_lines", "coupons", "prices", "products", "promos", "region_names", "shops")
 REMOTE_FEEDS = ("channels", "plans", "pos_sales", "traffic_frames")
@@ -64,47 +65,84 @@ def _after_mark(wh: Warehouse, fact: str, lines: DataFrame) -> DataFrame:
     return lines.where(F.col("day") > int(mark.last_load_value.replace("-", "")))
 
 
+STEPS = "refresh_steps"  # the tables that a stopped run has finished, by step
+
+
+class _Progress:
+    """Rows of the tables written so far; with ``resume`` also kept in the warehouse until the run ends."""
+
+    def __init__(self, wh: Warehouse, resume: bool):
+        self.wh, self.resume = wh, resume
+        known = wh.exists(STEPS)
+        self.rows = [tuple(r) for r in wh.read(STEPS).collect()] if resume and known else []
+        if known and not resume:
+            self.end()
+
+    def has(self, step: str) -> bool:
+        return any(name == step for name, _, _ in self.rows)
+
+    def finish(self, step: str, written: dict[str, int]) -> None:
+        self.rows += [(step, table, rows) for table, rows in written.items()]
+        if self.resume:
+            steps = self.wh.spark.createDataFrame(self.rows, "step string, table_name string, rows bigint")
+            self.wh.write(STEPS, steps.coalesce(1))
+
+    def end(self) -> None:
+        self.wh.empty(STEPS, {NO_MONTH})
+
+
 def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSources,
                       min_mart_rows: int = MIN_MART_ROWS,
-                      on_step: Callable[[str], None] | None = None) -> DataFrame:
-    """Runs every step in order; returns one row per table written: table_name, rows."""
+                      on_step: Callable[[str], None] | None = None, resume: bool = False) -> DataFrame:
+    """Runs every step in order; returns one row per table written: table_name, rows.
+
+    With ``resume`` finished steps are noted, and a run that was stopped goes on after them
+    with the feeds it had staged. Start without it to read the feeds anew, for example after
+    a gate has refused them.
+    """
     step = on_step or (lambda name: None)
-    written: dict[str, int] = {}
+    progress = _Progress(wh, resume)
 
     # 1. CSV feeds, best effort: a skipped feed keeps its previous staged rows.
     for feed in CSV_FEEDS:
+        if progress.has(f"stage:{feed}"):
+            continue
         result = stage_best_effort(wh, f"stg_{feed}", path=sources.csv_paths[feed], schema=FEEDS[feed])
-        written[f"stg_{feed}"] = require_rows(wh, f"stg_{feed}")
+        progress.finish(f"stage:{feed}", {f"stg_{feed}": require_rows(wh, f"stg_{feed}")})
         step(f"stage:{feed}:{result.status}")
 
     # 2. Remote feeds, strict: the first failure stops the run.
     for feed in REMOTE_FEEDS:
+        if progress.has(f"stage:{feed}"):
+            continue
         result = stage_strict(wh, f"stg_{feed}", sources.remote[feed], REMOTE_STAGING[feed])
         if result.rows < 1:
             raise StageError(f"stg_{feed} is empty")
-        written[f"stg_{feed}"] = result.rows
+        progress.finish(f"stage:{feed}", {f"stg_{feed}": result.rows})
         step(f"stage:{feed}")
 
     # 3. Receipt feeds after their stored cursors.
-    feeds = {name: read(spark) for name, read in sources.incremental.items()}
-    for feed, rows, _ in stage_incremental_into(wh, feeds):
-        written[f"stg_{feed}_delta"] = rows
-    step("stage:incremental")
+    if not progress.has("stage:incremental"):
+        feeds = {name: read(spark) for name, read in sources.incremental.items()}
+        progress.finish("stage:incremental", {f"stg_{feed}_delta": rows for feed, rows, _ in stage_incremental_into(wh, feeds)})
+        step("stage:incremental")
 
     # 4. Cleansing, with a gate on each cleansed table.
-    for name, rows in cleanse_into(wh, {"coupons": _staged(wh, "coupons"), "promos": _staged(wh, "promos"),
-                                         "prices": _staged(wh, "prices"),
-                                         "traffic": _staged(wh, "traffic_frames")}):
-        written[name] = rows
-    step("cleanse")
+    if not progress.has("cleanse"):
+        progress.finish("cleanse", dict(cleanse_into(wh, {
+            "coupons": _staged(wh, "coupons"), "promos": _staged(wh, "promos"),
+            "prices": _staged(wh, "prices"), "traffic": _staged(wh, "traffic_frames")})))
+        step("cleanse")
 
     # 5. Dimensions, reloaded whole with type, key and length checks.
-    dims = {n: _staged(wh, n) for n in ("channels", "prices", "products", "promos", "region_names", "shops")}
-    for name, status, rows in load_dimensions_into(wh, dims):
-        if status != "loaded":
-            raise LoadError(f"dimension {name} failed its checks")
-        written[name] = rows
-    step("dimensions")
+    if not progress.has("dimensions"):
+        dims = {n: _staged(wh, n) for n in ("channels", "prices", "products", "promos", "region_names", "shops")}
+        loaded = load_dimensions_into(wh, dims)
+        for name, status, _ in loaded:
+            if status != "loaded":
+                raise LoadError(f"dimension {name} failed its checks")
+        progress.finish("dimensions", {name: rows for name, _, rows in loaded})
+        step("dimensions")
 
     # 6. Facts, incrementally after their cursors.
     receipts = cleansing.prep_receipts(_after_mark(wh, "receipts", wh.read("stg_receipt_lines_delta")))
@@ -117,20 +155,22 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
         "bills_item": wh.read("stg_bill_items_delta"),
     }
     for fact, source in fact_inputs.items():
+        if progress.has(f"fact:{fact}"):
+            continue
         spec = FACTS[fact]
         incremental_load(wh, spec.name, source, spec.keys, spec.cursor, spec.partitioning,
                          required=spec.required, after_data=lambda f=fact: step(f"fact:{f}:data"))
-        written[fact] = require_rows(wh, spec.name)
+        progress.finish(f"fact:{fact}", {fact: require_rows(wh, spec.name)})
         step(f"fact:{fact}")
 
     # 7. Monthly marts, gated on their minimum size.
     # Only the folders of the mart months are read from the month-partitioned facts.
     keys = month_keys(sources.months)
-    counts = store_plan_fact(wh, wh.read("sales", parts=keys), wh.read("plan", parts=keys), wh.read("product"),
-                             sources.months, min_mart_rows)
-    for key in month_keys(sources.months):
-        written[f"plan_fact_{key}"] = counts[key]
-    step("marts")
+    if not progress.has("marts"):
+        counts = store_plan_fact(wh, wh.read("sales", parts=keys), wh.read("plan", parts=keys), wh.read("product"),
+                                 sources.months, min_mart_rows)
+        progress.finish("marts", {f"plan_fact_{key}": counts[key] for key in keys})
+        step("marts")
 
     # 8. Serving copies, each switched only when complete.
     tables = {
@@ -138,10 +178,12 @@ def warehouse_refresh(spark: SparkSession, wh: Warehouse, sources: RefreshSource
         "traffic": wh.read("traffic"),
         "coupons": wh.read("coupons"),
         "promos": wh.read("promos"),
-        "plan_fact": wh.read("plan_fact", parts=month_keys(sources.months)),
+        "plan_fact": wh.read("plan_fact", parts=keys),
     }
-    for name, rows in publish_copies(wh, tables):
-        written[f"serving_{name}"] = rows
-    step("serving")
+    if not progress.has("serving"):
+        progress.finish("serving", {f"serving_{name}": rows for name, rows in publish_copies(wh, tables)})
+        step("serving")
 
-    return spark.createDataFrame(sorted(written.items()), "table_name string, rows bigint")
+    if resume:
+        progress.end()
+    return spark.createDataFrame(sorted((table, rows) for _, table, rows in progress.rows), "table_name string, rows bigint")
