@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.schemas import MAX_LENGTH, REQUIRED, UNIQUE_KEYS
-from tallyhouse.warehouse.loads import LoadResult, full_load
+from tallyhouse.warehouse.loads import LoadResult, replace_checked
 from tallyhouse.warehouse.store import Warehouse
 
 
@@ -45,7 +45,8 @@ def load_dimension(wh: Warehouse, name: str, source: DataFrame, schema: T.Struct
         if dup:
             return LoadResult(name, "failed", rows=wh.count(name))
     checks = {label: F.count_if(rule) for label, rule in rules.items()}
-    with wh.staged(source, checks) as (rows, found):
-        if any(found[label] for label in checks):
-            return LoadResult(name, "failed", rows=wh.count(name))
-        return full_load(wh, name, rows.select(*cast_cols))
+    loaded, found = replace_checked(wh, name, source, checks, lambda found: not any(found[label] for label in checks),
+                                    keep=lambda rows: rows.select(*cast_cols))
+    if not loaded:
+        return LoadResult(name, "failed", rows=wh.count(name))
+    return LoadResult(name, "loaded", inserted=found["rows"], rows=found["rows"])
