@@ -7,7 +7,6 @@ shows in the next batch. Coupons labelled before keep their names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.lookups import lookup
@@ -33,7 +32,7 @@ def start_labelling(wh: Warehouse, source_path: str, checkpoint: str) -> Streami
     """
     def label(batch: DataFrame, batch_id: int) -> None:
         dictionaries = (wh.read(name) for name in ("stores", "promos", "promo_types"))
-        wh.write(LABELLED, label_coupons(batch, *dictionaries), lambda rows: F.lit(batch_id))
+        wh.write(LABELLED, label_coupons(batch, *dictionaries), batch_id)
 
     stream = wh.spark.readStream.schema(FEEDS["coupons"]).parquet(source_path)
     return stream.writeStream.foreachBatch(label).option("checkpointLocation", checkpoint).start()

@@ -16,15 +16,16 @@ from tallyhouse.schemas import FEEDS
 from tallyhouse.warehouse.store import Warehouse
 
 FACT = "delivered_receipts"
+BATCH_BYTES = 8 << 30  # what a stopped run repeats at most
 DELIVERED = T.StructType([*FEEDS["receipt_lines"], T.StructField("delivery", T.IntegerType())])
 
 
 def load_deliveries(wh: Warehouse, source_path: str, checkpoint: str) -> None:
     """Adds the lines of all files under ``source_path/delivery=<number>/`` that are not loaded yet."""
     def add(batch: DataFrame, batch_id: int) -> None:
-        wh.write(FACT, prep_receipts(batch), lambda rows: F.lit(batch_id))
+        wh.write(FACT, prep_receipts(batch), batch_id)
 
-    stream = wh.spark.readStream.schema(DELIVERED).option("maxFilesPerTrigger", 64).parquet(source_path)
+    stream = wh.spark.readStream.schema(DELIVERED).option("maxBytesPerTrigger", BATCH_BYTES).parquet(source_path)
     query = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -59,6 +59,22 @@ def test_deliveries_load_each_file_once(spark, tmp_path):
     assert sorted(r.billnum for r in deliveries.delivered_receipts(wh).collect()) == [1, 1, 2, 3, 4]
 
 
+def test_delivered_lines_are_written_by_the_tasks_that_read_them(spark, tmp_path):
+    """Made-up receipt lines in three files, each read by a task of its own: none are moved to another task."""
+    lines = spark.range(300).selectExpr("id AS billnum", "20210105 AS day", "'1.00' AS netval")
+    lines.repartition(3).write.parquet(f"{tmp_path}/in/delivery=1")
+    wh = Warehouse.fresh(spark, "deliveries-test")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        deliveries.load_deliveries(wh, f"{tmp_path}/in", wh.root + "/_checkpoint")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    loaded = deliveries.delivered_receipts(wh)
+    assert len(loaded.inputFiles()) == 3
+    assert sorted(r.billnum for r in loaded.collect()) == list(range(300))
+
+
 def test_labels_follow_a_renamed_store(spark, tmp_path):
     wh = Warehouse.fresh(spark, "labels-test")
     stores = lambda name: spark.createDataFrame([("K1", name), ("K1", None), ("K1", "z")], FEEDS["shops"])
